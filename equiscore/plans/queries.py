@@ -8,6 +8,7 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equiscore.operators import areas as A
 from equiscore.operators import catalog as C
@@ -16,7 +17,12 @@ from equiscore.operators import exports as X
 from equiscore.operators import quality as Q
 from equiscore.operators import ranking as R
 from equiscore.operators import reshape as H
+from equiscore.operators import layouts as Y
 from equiscore.operators import scoring as S
+from equiscore.plans import jobs as J
+from equiscore.session import fresh_folder
+from equiscore.sources import landed as L
+from equiscore.sources.sinks import read_observations
 from equiscore.tables import BUCKETS, read_table
 
 
@@ -278,3 +284,85 @@ def tidy_long(spark: SparkSession, root: str) -> DataFrame:
 
 def harmonized_layouts_of(t: Tables) -> DataFrame:
     return H.harmonize_layouts(t.portal_wide, t.bulk_wide, t.long_rows, t.area_aliases, t.indicator_catalog)
+
+
+def harmonize_layout_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The three layout tables harmonized and written per indicator; the written panel."""
+    out = fresh_folder(spark, "harmonize-layout-tables")
+    J.harmonize_layout_tables_job(spark, root, out)
+    return read_observations(spark, f"{out}/observations")
+
+
+def end_to_end_index_from_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Layout rows harmonized, scored and published in one job; the written index."""
+    out = fresh_folder(spark, "end-to-end-index")
+    return J.end_to_end_index_job(spark, root, out)
+
+
+def rewrite_observations_by_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """The panel rewritten partitioned by indicator; rows written per indicator."""
+    out = fresh_folder(spark, "rewrite-observations")
+    return J.rewrite_observations_job(spark, root, out)
+
+
+def publish_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The four BI tables written as CSV; rows each written table holds."""
+    out = fresh_folder(spark, "publish-exports")
+    return J.publish_exports_job(spark, root, out)
+
+
+# ---- landed files -----------------------------------------------------------------------------
+
+def read_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Header-bound cells of every landed CSV file."""
+    return L.read_csv_files(Tables(spark, root).landed_files)
+
+
+def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    """Header-bound cells of every landed workbook's first sheet."""
+    return L.read_workbook_files(Tables(spark, root).landed_files)
+
+
+def read_bulk_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Header-bound cells of each bulk archive's data member."""
+    return L.read_bulk_archives(Tables(spark, root).landed_files)
+
+
+def validate_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file with its suffix and whether it can be read."""
+    return L.validate_landed_files(Tables(spark, root).landed_files)
+
+
+def select_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """The file read per delivery folder and indicator stem."""
+    return L.select_source_files(Tables(spark, root).landed_files)
+
+
+def missing_indicator_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery folder, the configured indicators with no readable file."""
+    t = Tables(spark, root)
+    return L.missing_indicator_files(t.landed_files, t.indicator_catalog)
+
+
+def detect_file_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Layout and role columns of each chosen landed file."""
+    landed = Tables(spark, root).landed_files
+    chosen = landed.join(L.select_source_files(landed).select("file_id"), "file_id", "left_semi")
+    return Y.detect_file_layouts(L.landed_headers(chosen, ["csv", "xlsx"]))
+
+
+def tidy_generic_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen landed files of the generic wide layout as observations."""
+    t = Tables(spark, root)
+    landed = t.landed_files
+    chosen = landed.join(L.select_source_files(landed).select("file_id"), "file_id", "left_semi")
+    records = L.landed_records(chosen, ["csv", "xlsx"])
+    generic = records.where(Y.layout_of(F.col("header"), F.col("kind")) == "generic")
+    return Y.tidy_landed_records(generic, t.area_aliases, t.indicator_catalog)
+
+
+def harmonize_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files harmonized and written per indicator; the written panel."""
+    out = fresh_folder(spark, "harmonize-landed-files")
+    J.harmonize_landed_files_job(spark, root, out)
+    return read_observations(spark, f"{out}/observations")
