@@ -33,8 +33,11 @@ def year_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if _YEAR_COLUMN.match(c)]
 
 
-def conform(df: DataFrame, **cols: Column) -> DataFrame:
-    """Project to the observation schema: given columns cast, the rest NULL or constant."""
+def conform(df: DataFrame, keep: tuple[str, ...] = (), **cols: Column) -> DataFrame:
+    """Project to the observation schema: given columns cast, the rest NULL or constant.
+
+    ``keep`` names input columns carried in front of the observation columns.
+    """
     defaults = {
         "disagg_type": F.lit(None),
         "disagg_value": F.lit(None),
@@ -45,7 +48,7 @@ def conform(df: DataFrame, **cols: Column) -> DataFrame:
     for field in OBSERVATION_SCHEMA.fields:
         expr = cols.get(field.name, defaults.get(field.name, F.lit(None)))
         exprs.append(expr.cast(field.dataType).alias(field.name))
-    return df.select(*exprs)
+    return df.select(*keep, *exprs)
 
 
 def melt_years(df: DataFrame, ids: list[str], years: list[str] | None = None) -> DataFrame:
