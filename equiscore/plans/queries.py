@@ -18,6 +18,7 @@ from equiscore.operators import quality as Q
 from equiscore.operators import ranking as R
 from equiscore.operators import reshape as H
 from equiscore.operators import layouts as Y
+from equiscore.operators import patterns as P
 from equiscore.operators import scoring as S
 from equiscore.plans import jobs as J
 from equiscore.session import fresh_folder
@@ -366,3 +367,9 @@ def harmonize_landed_files(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_folder(spark, "harmonize-landed-files")
     J.harmonize_landed_files_job(spark, root, out)
     return read_observations(spark, f"{out}/observations")
+
+
+def resolve_country_names_by_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw area name resolved by name patterns of the area dimension."""
+    t = Tables(spark, root)
+    return P.resolve_country_names_by_pattern(t.portal_wide, t.long_rows, t.bulk_wide, t.geo_areas, t.area_aliases)
