@@ -117,3 +117,21 @@ def countries_missing_from_map(
         .join(near, "area_code", "left")
         .select("area_code", "short_name", F.coalesce("best_buckets", F.lit(0)).cast("bigint").alias("best_buckets"))
     )
+
+
+def rank_changes(ranked: DataFrame) -> DataFrame:
+    """Each ranked index row with the rank of the same key's previous scored year.
+
+    ``rank_change`` is the previous rank minus the current one, so moving up the table is
+    positive; NULL in a key's first scored year. The window is partitioned by the index key,
+    a few rows per country and spelling.
+    """
+    by_key = Window.partitionBy("country_iso3", "country_name").orderBy("year")
+    return ranked.select(
+        "country_iso3",
+        "country_name",
+        "year",
+        "rank",
+        F.lag("year").over(by_key).alias("previous_year"),
+        F.lag("rank").over(by_key).alias("previous_rank"),
+    ).withColumn("rank_change", F.col("previous_rank") - F.col("rank"))

@@ -373,3 +373,15 @@ def resolve_country_names_by_pattern(spark: SparkSession, root: str) -> DataFram
     """Each raw area name resolved by name patterns of the area dimension."""
     t = Tables(spark, root)
     return P.resolve_country_names_by_pattern(t.portal_wide, t.long_rows, t.bulk_wide, t.geo_areas, t.area_aliases)
+
+
+def index_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each country-year's rank movement since its previous scored year."""
+    return R.rank_changes(ranked_index_all_years(spark, root))
+
+
+def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per area-year, a 0/1 flag per index indicator and how many carry a value."""
+    t = Tables(spark, root)
+    ids = C.catalog_ids(t.indicator_catalog, where=F.col("bucket").isNotNull())
+    return V.coverage_matrix(t.observations, t.indicator_catalog, ids)
