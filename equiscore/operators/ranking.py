@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equiscore.functions import parse_number, parse_whole_year
 from equiscore.operators.areas import country_areas
 
 DASHBOARD_YEARS = (2015, 2024)
@@ -25,6 +26,19 @@ def _worst_first() -> list:
     return [F.asc("inequity_index"), F.desc("country_iso3"), F.desc("country_name")]
 
 
+def clean_index(index: DataFrame, code: str = "country_iso3", score: str = "inequity_index",
+                year: str = "year") -> DataFrame:
+    """Index rows a dashboard can place: a code, a numeric score and a whole-number year.
+
+    Works on an index read back from a published table, where year and score may be text
+    ('2021.0' is 2021); the year becomes an integer and the score a double.
+    """
+    y = parse_whole_year(F.col(year).cast("string"))
+    s = parse_number(F.col(score).cast("string"))
+    cleaned = index.withColumn(year, y).withColumn(score, s)
+    return cleaned.where(F.col(code).isNotNull() & F.col(score).isNotNull() & F.col(year).isNotNull())
+
+
 def index_years(index: DataFrame) -> DataFrame:
     """The distinct years of the index."""
     return index.select("year").distinct()

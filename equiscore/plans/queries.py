@@ -120,14 +120,19 @@ def bucket_scores_wide(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- dashboard queries over the index ----------------------------------------------------
 
+def dashboard_index(spark: SparkSession, root: str) -> DataFrame:
+    """The index as a dashboard loads it: rows with a code, a score and a whole year."""
+    return R.clean_index(build_composite_index(spark, root))
+
+
 def top_ten_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ten best index scores of the dashboard's default year."""
-    return R.top_k(build_composite_index(spark, root))
+    return R.top_k(dashboard_index(spark, root))
 
 
 def bottom_ten_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ten lowest index scores of the default year, listed best first."""
-    return R.bottom_k(build_composite_index(spark, root))
+    return R.bottom_k(dashboard_index(spark, root))
 
 
 def ranked_index_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -137,22 +142,22 @@ def ranked_index_all_years(spark: SparkSession, root: str) -> DataFrame:
 
 def top_recent_scores(spark: SparkSession, root: str) -> DataFrame:
     """The first ten index rows by most recent year, then score."""
-    return R.top_recent(build_composite_index(spark, root))
+    return R.top_recent(dashboard_index(spark, root))
 
 
 def index_years(spark: SparkSession, root: str) -> DataFrame:
     """Distinct years of the index."""
-    return R.index_years(build_composite_index(spark, root))
+    return R.index_years(dashboard_index(spark, root))
 
 
 def default_index_year(spark: SparkSession, root: str) -> DataFrame:
     """The year a dashboard opens on."""
-    return R.default_year(build_composite_index(spark, root))
+    return R.default_year(dashboard_index(spark, root))
 
 
 def index_year_slice(spark: SparkSession, root: str) -> DataFrame:
     """The default year's index per country: the table behind the map."""
-    return R.year_slice(build_composite_index(spark, root))
+    return R.year_slice(dashboard_index(spark, root))
 
 
 def countries_missing_from_map(spark: SparkSession, root: str) -> DataFrame:

@@ -43,3 +43,14 @@ def test_nan_does_not_win_max(spark):
 
     df = spark.createDataFrame([(1.0,), (float("nan"),), (float("inf"),), (2.0,)], "x DOUBLE")
     assert df.select(F.max(finite_or_null("x"))).first()[0] == 2.0
+
+
+def test_clean_index_drops_unplaceable_rows(spark):
+    from equiscore.operators.ranking import clean_index
+
+    # made-up rows as a published index table gives them back, every field text
+    rows = [("AAA", "A", "2021.0", "0.5"), (None, "B", "2021", "0.4"), ("CCC", "C", "abc", "0.3"),
+            ("DDD", "D", "2020", None), ("EEE", "E", "2020/21", "0.2"), ("FFF", "F", "2019", "..")]
+    df = spark.createDataFrame(rows, "country_iso3 STRING, country_name STRING, year STRING, inequity_index STRING")
+    got = [tuple(r) for r in clean_index(df).collect()]
+    assert got == [("AAA", "A", 2021, 0.5)]
