@@ -352,17 +352,14 @@ def missing_indicator_files(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_file_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Layout and role columns of each chosen landed file."""
-    landed = Tables(spark, root).landed_files
-    chosen = landed.join(L.select_source_files(landed).select("file_id"), "file_id", "left_semi")
+    chosen = L.chosen_source_files(Tables(spark, root).landed_files)
     return Y.detect_file_layouts(L.landed_headers(chosen, ["csv", "xlsx"]))
 
 
 def tidy_generic_wide(spark: SparkSession, root: str) -> DataFrame:
     """Chosen landed files of the generic wide layout as observations."""
     t = Tables(spark, root)
-    landed = t.landed_files
-    chosen = landed.join(L.select_source_files(landed).select("file_id"), "file_id", "left_semi")
-    records = L.landed_records(chosen, ["csv", "xlsx"])
+    records = L.landed_records(L.chosen_source_files(t.landed_files), ["csv", "xlsx"])
     generic = records.where(Y.layout_of(F.col("header"), F.col("kind")) == "generic")
     return Y.tidy_landed_records(generic, t.area_aliases, t.indicator_catalog)
 
