@@ -199,3 +199,32 @@ def bucket_scores_wide(
     return agg.where(F.col("n_buckets") >= min_buckets).select(
         *INDEX_KEY, *buckets, "n_buckets", "inequity_index"
     )
+
+
+def bucket_contributions(
+    observations: DataFrame,
+    catalog: DataFrame,
+    areas: DataFrame | None = None,
+    years: tuple[int, int] | None = DEFAULT_YEARS,
+    min_buckets: int = DEFAULT_MIN_BUCKETS,
+) -> DataFrame:
+    """Each bucket's part of a scored key's index: score, weight share and contribution.
+
+    ``weight_share`` is the bucket's weight over the weights of the key's present buckets,
+    and the contributions of a key add up to its index. The window runs over the bucket
+    means, a few rows per key.
+    """
+    means = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years)
+    by_key = Window.partitionBy(*INDEX_KEY)
+    share = F.col("weight") / F.sum("weight").over(by_key)
+    scored = means.select(
+        *INDEX_KEY,
+        "bucket",
+        "bucket_score",
+        share.alias("weight_share"),
+        F.count(F.lit(1)).over(by_key).alias("n_buckets"),
+    ).where(F.col("n_buckets") >= min_buckets)
+    return scored.select(
+        *INDEX_KEY, "bucket", "bucket_score", "weight_share",
+        (F.col("bucket_score") * F.col("weight_share")).alias("contribution"),
+    )

@@ -387,3 +387,9 @@ def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ids = C.catalog_ids(t.indicator_catalog, where=F.col("bucket").isNotNull())
     return V.coverage_matrix(t.observations, t.indicator_catalog, ids)
+
+
+def bucket_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Each bucket's weighted part of every scored country-year's index."""
+    t = Tables(spark, root)
+    return S.bucket_contributions(t.observations, t.indicator_catalog, t.geo_areas)

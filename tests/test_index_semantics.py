@@ -119,3 +119,26 @@ def test_ungated_variant_scores_aggregates_and_single_buckets(tables):
     rows = S.composite_index(obs, catalog, areas=None, years=None, min_buckets=1).collect()
     keys = {(r.country_iso3, r.year) for r in rows}
     assert ("WLD", 2020) in keys and ("NPL", 2021) in keys and ("KEN", 2010) in keys
+
+
+def test_contributions_add_up_to_the_index(tables):
+    obs, catalog, areas = tables
+    index = {(r.country_iso3, r.year): r.inequity_index for r in S.composite_index(obs, catalog, areas).collect()}
+    sums: dict = {}
+    for r in S.bucket_contributions(obs, catalog, areas).collect():
+        sums[(r.country_iso3, r.year)] = sums.get((r.country_iso3, r.year), 0.0) + r.contribution
+    assert sums.keys() == index.keys()
+    for k in index:
+        assert math.isclose(sums[k], index[k], rel_tol=1e-12)
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, small_dir):
+    obs = spark.read.parquet(f"{small_dir}/observations.parquet")
+    catalog = spark.read.parquet(f"{small_dir}/indicator_catalog.parquet")
+    areas = spark.read.parquet(f"{small_dir}/geo_areas.parquet")
+    base = {tuple(r)[:3]: r.inequity_index for r in S.composite_index(obs, catalog, areas).collect()}
+    shuffled = obs.repartition(7).orderBy(F.rand(seed=3))
+    moved = {tuple(r)[:3]: r.inequity_index for r in S.composite_index(shuffled, catalog, areas).collect()}
+    assert base.keys() == moved.keys()
+    for k in base:
+        assert math.isclose(base[k], moved[k], rel_tol=1e-12, abs_tol=1e-15)
