@@ -5,6 +5,11 @@ partition overwrite: a run replaces exactly the partitions of the indicators it
 and keeps the others, and rerunning a stopped run rewrites the same partitions with the
 same rows. Rows written per indicator are counted from the table itself after the write,
 restricted to files committed by this write.
+
+Before writing, rows are rebalanced on ``indicator_id``: adaptive execution clusters each
+indicator's rows into few tasks, splits an indicator that holds a large share of the panel
+across several, and merges small ones, so each partition gets a few files of the advisory
+size instead of one small file per task.
 """
 
 from __future__ import annotations
@@ -39,6 +44,7 @@ def write_observations(df: DataFrame, table: str) -> DataFrame:
     try:
         (
             df.select(*OBSERVATION_COLUMNS)
+            .hint("rebalance", PARTITION_COLUMN)
             .write.mode("overwrite")
             .partitionBy(PARTITION_COLUMN)
             .parquet(table)

@@ -53,7 +53,7 @@ class LandedHarmonizer:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+            df.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
