@@ -31,12 +31,17 @@ def clean_index(index: DataFrame, code: str = "country_iso3", score: str = "ineq
     """Index rows a dashboard can place: a code, a numeric score and a whole-number year.
 
     Works on an index read back from a published table, where year and score may be text
-    ('2021.0' is 2021); the year becomes an integer and the score a double.
+    ('2021.0' is 2021); the year becomes an integer and the score a double. Columns that
+    are already numeric are only checked, so the filter stays cheap wherever Catalyst
+    pushes it.
     """
-    y = parse_whole_year(F.col(year).cast("string"))
-    s = parse_number(F.col(score).cast("string"))
+    types = dict(index.dtypes)
+    y = parse_whole_year(year) if types[year] == "string" else F.col(year).cast("int")
+    s = parse_number(score) if types[score] == "string" else F.col(score).cast("double")
     cleaned = index.withColumn(year, y).withColumn(score, s)
-    return cleaned.where(F.col(code).isNotNull() & F.col(score).isNotNull() & F.col(year).isNotNull())
+    return cleaned.where(
+        F.col(code).isNotNull() & F.col(score).isNotNull() & ~F.isnan(score) & F.col(year).isNotNull()
+    )
 
 
 def index_years(index: DataFrame) -> DataFrame:
