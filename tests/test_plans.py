@@ -30,3 +30,25 @@ def test_dimension_joins_are_broadcast(spark, small_dir):
 def test_long_export_pushes_year_filter_to_scan(spark, small_dir):
     plan = _plan(queries.export_indicators_long(spark, small_dir))
     assert "PushedFilters" in plan and "year" in plan.split("PushedFilters")[1][:300]
+
+
+# Queries that decode landed file bytes in Python, and jobs that write when called.
+DECODING = {"read_csv_files", "read_workbook_files", "read_bulk_archives", "validate_landed_files",
+            "detect_file_layouts", "tidy_generic_wide", "harmonize_landed_files"}
+WRITING = {"harmonize_layout_tables", "end_to_end_index_from_layouts", "rewrite_observations_by_indicator",
+           "publish_exports"}
+
+
+def test_python_runs_only_where_files_are_decoded(spark, small_dir):
+    import inspect
+
+    names = [n for n, f in inspect.getmembers(queries, inspect.isfunction)
+             if f.__module__ == queries.__name__ and list(inspect.signature(f).parameters) == ["spark", "root"]]
+    checked = 0
+    for name in names:
+        if name in DECODING or name in WRITING:
+            continue
+        plan = _plan(getattr(queries, name)(spark, small_dir))
+        assert "Python" not in plan and "MapInPandas" not in plan, name
+        checked += 1
+    assert checked >= 40
