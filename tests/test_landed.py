@@ -173,3 +173,80 @@ def test_real_landed_csv_cells_match_duckdb(spark, small_dir, tmp_path):
         )
         got = sorted((r.line_no, r.position, r.cell) for r in ours.where(ours.file_id == file_id).collect())
         assert got == want, file_id
+
+
+def test_real_archives_match_duckdb(spark, tmp_path):
+    """Each real bulk archive's data member, read by DuckDB past its preamble, gives the same cells."""
+    import io
+    import zipfile
+
+    import duckdb
+
+    from conftest import data_root
+
+    root = str(data_root() / "sf0.1")
+    landed = spark.read.parquet(f"{root}/landed_files.parquet")
+    ours = L.read_bulk_archives(landed)
+    con = duckdb.connect()
+    files = con.execute(
+        f"SELECT file_id, content FROM read_parquet('{root}/landed_files.parquet') WHERE lower(path) LIKE '%.zip'"
+    ).fetchall()
+    checked = 0
+    for file_id, content in files:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = [n for n in archive.namelist() if n.startswith("API_") and n.endswith(".csv")]
+        got = sorted((r.line_no, r.position, r.column, r.cell) for r in ours.where(ours.file_id == file_id).collect())
+        if not members:
+            assert got == []
+            continue
+        path = tmp_path / f"{file_id}.csv"
+        path.write_bytes(archive.read(members[0]))
+        rel = con.execute(
+            f"SELECT * FROM read_csv('{path}', skip=4, header=true, all_varchar=true, delim=',', quote='\"', "
+            "null_padding=true)"
+        )
+        names = [d[0] for d in rel.description]
+        rows = rel.fetchall()
+        want = sorted(
+            (n + 1, pos, names[pos], row[pos])
+            for n, row in enumerate(rows)
+            for pos in range(len(names))
+            if not names[pos].startswith("column")
+        )
+        assert got == want, file_id
+        checked += 1
+    assert checked > 0
+
+
+def test_real_workbooks_match_sheet_xml(spark):
+    """Each real workbook's cells equal a plain regular-expression reading of its sheet XML."""
+    import html
+    import io
+    import re
+    import zipfile
+
+    import duckdb
+
+    from conftest import data_root
+
+    root = str(data_root() / "sf0.1")
+    ours = L.read_workbook_files(spark.read.parquet(f"{root}/landed_files.parquet"))
+    files = duckdb.connect().execute(
+        f"SELECT file_id, content FROM read_parquet('{root}/landed_files.parquet') WHERE lower(path) LIKE '%.xlsx'"
+    ).fetchall()
+    assert files
+    cell_re = re.compile(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(?:<is><t>(.*?)</t></is>|<v>(.*?)</v>)?</c>')
+    for file_id, content in files:
+        sheet = zipfile.ZipFile(io.BytesIO(content)).read("xl/worksheets/sheet1.xml").decode()
+        cells = {}
+        for col, row, _, inline, value in cell_re.findall(sheet):
+            text = html.unescape(inline or value)
+            if text:
+                cells[(int(row), ord(col) - 65)] = text
+        header = {c: t for (r, c), t in cells.items() if r == 1}
+        rows = {r for (r, _) in cells if r > 1}
+        want = sorted(
+            (r - 1, c, header[c], cells.get((r, c))) for r in rows for c in header
+        )
+        got = sorted((r.line_no, r.position, r.column, r.cell) for r in ours.where(ours.file_id == file_id).collect())
+        assert got == want, file_id
