@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from equiscore.operators import exports as X
 from equiscore.operators import scoring as S
-from equiscore.operators.layouts import detect_file_layouts, tidy_landed_records
+from equiscore.operators.layouts import detect_file_layouts, header_problem, tidy_landed_records
 from equiscore.operators.reshape import harmonize_layouts
 from equiscore.sources import landed as L
 from equiscore.sources.sinks import read_csv, read_observations, write_csv, write_observations
@@ -61,15 +61,18 @@ def harmonize_layout_tables_job(spark: SparkSession, source: str, output: str) -
 def harmonize_landed_files_job(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Landed files -> ``observations`` partitioned by indicator, plus a file report.
 
-    ``file_status`` lists every landed file with its status; files that are not 'ok'
-    (legacy workbooks, unsupported suffixes, archives without a data member) are skipped
-    without failing the job, and ``legacy_only`` names stems that only a legacy workbook
-    delivers.
+    ``file_status`` lists every landed file with its status, and for the files read their
+    layout, role columns and ``header_problem`` (NULL when the header carries what the
+    layout reads). Files that are not 'ok' (legacy workbooks, unsupported suffixes, archives
+    without a data member) are skipped without failing the job, and ``legacy_only`` names
+    stems that only a legacy workbook delivers.
     """
     landed = read_table(spark, source, "landed_files")
     report = L.validate_landed_files(landed)
     headers = L.landed_headers(L.chosen_landed_files(landed), ["csv", "xlsx", "zip"])
-    layouts = detect_file_layouts(headers).drop("path")
+    layouts = detect_file_layouts(headers).drop("path").join(
+        headers.select("file_id", header_problem(F.col("header"), F.col("kind")).alias("header_problem")), "file_id"
+    )
     report.join(layouts, "file_id", "left").write.mode("overwrite").parquet(_out(output, "file_status"))
     L.legacy_only_stems(landed).write.mode("overwrite").parquet(_out(output, "legacy_only"))
     panel = harmonize_landed(

@@ -68,5 +68,8 @@ def test_harmonize_landed_files_job_quarantines_and_reruns(spark, tmp_path):
     rows = _rows(read_observations(spark, f"{out}/observations"))
     J.harmonize_landed_files_job(spark, source, out).collect()
     assert _rows(read_observations(spark, f"{out}/observations")) == rows
-    status = {r.file_id: r.status for r in spark.read.parquet(f"{out}/file_status").collect()}
+    report = spark.read.parquet(f"{out}/file_status").collect()
+    status = {r.file_id: r.status for r in report}
     assert status[11] == "no_data_member" and status[5] == "legacy_workbook" and status[6] == "unsupported_suffix"
+    problems = {r.file_id: r.header_problem for r in report if r.layout is not None}
+    assert problems == {2: None, 3: None, 4: None, 7: None, 9: "missing year columns", 10: None}
