@@ -149,3 +149,32 @@ def start_landed_stream(
 def published_observations(spark: SparkSession, output: str) -> DataFrame:
     """The observation panel the stream keeps current."""
     return read_observations(spark, f"{output.rstrip('/')}/observations")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the harmonizer over a landing folder until stopped, or once with ``--once``."""
+    import argparse
+
+    from equiscore.session import checkpoint_root
+    from equiscore.tables import read_table
+
+    parser = argparse.ArgumentParser(description="Harmonize landed files continuously.")
+    parser.add_argument("landing", help="folder receiving landed-file rows as Parquet files")
+    parser.add_argument("tables", help="folder with the area_aliases and indicator_catalog tables")
+    parser.add_argument("output", help="folder of the published observations and the stream state")
+    parser.add_argument("--checkpoint", help="stream checkpoint; default: under spark.checkpoint.dir")
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    parser.add_argument("--files-per-trigger", type=int, default=64)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("equiscore-landed-stream").getOrCreate()
+    checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/landed-stream"
+    query = start_landed_stream(
+        spark, args.landing, args.output,
+        read_table(spark, args.tables, "area_aliases"), read_table(spark, args.tables, "indicator_catalog"),
+        checkpoint, files_per_trigger=args.files_per_trigger, available_now=args.once,
+    )
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
