@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscore.operators.areas import distinct_raw_names, resolve_names
+from equiscore.session import cut_lineage
 
 # Accented capitals and small letters that occur in area names, and their plain letters.
 ACCENTED = "ÁÉÍÓÚÖÜÄÆáéíóúöüäæ"
@@ -80,7 +81,8 @@ def resolve_by_pattern(names: DataFrame, areas: DataFrame) -> DataFrame:
     ``method`` is 'pattern', 'edit_distance', 'retired' (never resolved) or 'none'.
     """
     patterns = area_patterns(areas)
-    keyed = names.select("name").distinct().withColumn("folded", fold("name"))
+    # The distinct names feed four branches below; they are written once and read back.
+    keyed = cut_lineage(names.select("name").distinct().withColumn("folded", fold("name")))
     retired = keyed.where(F.col("folded").rlike(RETIRED_PATTERN))
     live = keyed.where(~F.col("folded").rlike(RETIRED_PATTERN))
 
