@@ -228,3 +228,36 @@ def bucket_contributions(
         *INDEX_KEY, "bucket", "bucket_score", "weight_share",
         (F.col("bucket_score") * F.col("weight_share")).alias("contribution"),
     )
+
+
+def gate_sensitivity(
+    observations: DataFrame,
+    catalog: DataFrame,
+    areas: DataFrame | None = None,
+    years: tuple[int, int] | None = DEFAULT_YEARS,
+) -> DataFrame:
+    """For each bucket minimum from 1 to the catalog's number of buckets: how many keys and
+    how many codes the index would score.
+
+    Keys are counted once per bucket count, and codes once at their best bucket count, then
+    running totals from the top threshold down give "at least t". Every step after the
+    bucket means works on at most one row per bucket count.
+    """
+    gate = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years).groupBy(*INDEX_KEY).agg(
+        F.count(F.lit(1)).alias("n_buckets")
+    )
+    keys = gate.groupBy("n_buckets").agg(F.count(F.lit(1)).alias("keys"))
+    codes = (
+        gate.groupBy("country_iso3").agg(F.max("n_buckets").alias("n_buckets"))
+        .groupBy("n_buckets").agg(F.count(F.lit(1)).alias("codes"))
+    )
+    thresholds = bucketed_catalog(catalog).agg(F.count_distinct("bucket").alias("n")).select(
+        F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("n_buckets")
+    )
+    per_count = thresholds.join(keys, "n_buckets", "left").join(codes, "n_buckets", "left")
+    from_top = Window.orderBy(F.desc("n_buckets")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_count.select(
+        F.col("n_buckets").cast("int").alias("min_buckets"),
+        F.sum(F.coalesce("keys", F.lit(0))).over(from_top).cast("bigint").alias("n_country_years"),
+        F.sum(F.coalesce("codes", F.lit(0))).over(from_top).cast("bigint").alias("n_countries"),
+    )

@@ -393,3 +393,9 @@ def bucket_contributions(spark: SparkSession, root: str) -> DataFrame:
     """Each bucket's weighted part of every scored country-year's index."""
     t = Tables(spark, root)
     return S.bucket_contributions(t.observations, t.indicator_catalog, t.geo_areas)
+
+
+def index_sensitivity_to_gate(spark: SparkSession, root: str) -> DataFrame:
+    """How many country-years and countries each bucket minimum would score."""
+    t = Tables(spark, root)
+    return S.gate_sensitivity(t.observations, t.indicator_catalog, t.geo_areas)
