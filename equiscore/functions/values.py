@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 # '0x1p3', '1d', ...) is not a number.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EDGE_BLANKS = r"^\s+|\s+$"
+# White space removed from both ends of a cell: space, tab, line feed, vertical tab, form
+# feed and carriage return (the characters of the regular-expression class \s).
+_EDGE_BLANKS = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +25,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trimmed(c: Column | str) -> Column:
-    """The text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
+    """The text without leading and trailing white space (a plain trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(_EDGE_BLANKS))
 
 
 def is_blank(c: Column | str) -> Column:
