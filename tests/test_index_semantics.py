@@ -25,6 +25,7 @@ AREAS = [
 ]
 NAMES = {"KEN": "Kenya", "PER": "Peru", "NPL": "Nepal", "WLD": "World"}
 P, E, T = "SE.PRM.CMPT.ZS", "SDG_4.5.1_GPI_SEC", "SDG_4.c.1_prim"
+# Values made up for the test, chosen so that every score can be computed by hand.
 PANEL = [
     (P, "KEN", 2010, 20.0),  # outside the years, but sets the minimum
     (P, "KEN", 2020, 60.0),
