@@ -1,19 +1,19 @@
 """The composite equity index and its intermediate tables.
 
-Plan shape (one lazy plan, two scans of the panel):
+Plan shape (one lazy plan, one scan of the panel):
 
 1. ``scoring_rows``: bucketed catalog indicators, optionally countries only; ``x`` is the
    finite value, or its parity score.
-2. ``indicator_value_stats``: count, min and max of ``x`` per indicator over all years.
-   Partial aggregation leaves one row per indicator and task, so a hot indicator costs
-   nothing extra; the result has at most one row per catalog indicator and is broadcast.
-3. ``normalized_observations``: min-max scaling; degenerate indicators give 0 everywhere.
-4. ``bucket_scores``: mean per (key, bucket) with map-side partial aggregation, so a
-   country holding a large share of the rows sends one row per task to the shuffle.
-5. ``composite_index``: a second, small aggregation per key computes the coverage gate
+2. ``bucket_means``: count, sum, least and greatest ``x`` per (key, indicator), with
+   map-side partial aggregation, so a country holding a large share of the rows sends one
+   row per task to the shuffle. The per-indicator statistics are a window over these
+   aggregated rows, and min-max scaling, being affine, turns each group's sums into the
+   sum of its scaled values.
+3. ``composite_index``: a second, small aggregation per key computes the coverage gate
    and the weighted mean together.
 
-The year range is applied after scaling, so minimum and maximum pool every year.
+``normalized_observations`` scales row by row instead, since it returns every row. The
+year range is applied after scaling, so minimum and maximum pool every year.
 """
 
 from __future__ import annotations
@@ -100,17 +100,62 @@ def normalized_observations(
     )
 
 
-def _scored_keys(rows: DataFrame, years: tuple[int, int] | None) -> DataFrame:
+def _in_scope(years: tuple[int, int] | None):
+    """Key parts all present and the year within ``years`` (never NULL)."""
     keep = F.col("country_iso3").isNotNull() & F.col("country_name").isNotNull() & F.col("year").isNotNull()
     if years is not None:
         keep = keep & F.col("year").between(years[0], years[1])
-    return rows.where(keep)
+    return F.coalesce(keep, F.lit(False))
 
 
 def bucket_means(rows: DataFrame, years: tuple[int, int] | None = DEFAULT_YEARS) -> DataFrame:
-    """Mean norm per key and bucket, with the bucket's catalog weight."""
-    return _scored_keys(rows, years).groupBy(*INDEX_KEY, "bucket").agg(
-        F.avg("norm").alias("bucket_score"), F.max("weight").alias("weight")
+    """Mean scaled score per key and bucket, with the bucket's catalog weight.
+
+    ``rows`` are scoring rows (with ``x``), not yet scaled. Scaling is affine per indicator,
+    so the mean of scaled values over a key's rows of one indicator follows from the count,
+    sum, least and greatest ``x`` of those rows: one partial aggregation per (key,
+    indicator) replaces a per-row pass. The per-indicator statistics are a window over the
+    same aggregated rows, so the panel is scanned once and never joined. Keys with NULL
+    parts and years outside ``years`` take part in the statistics and are dropped
+    afterwards.
+    """
+    group = [*INDEX_KEY, "indicator_id", "bucket", "transform", "weight"]
+    sums = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("x").alias("n_x"),
+        F.sum("x").alias("sum_x"),
+        F.min("x").alias("min_x"),
+        F.max("x").alias("max_x"),
+    )
+    # Statistics per indicator over the aggregated rows: a window over at most one row per
+    # key and indicator, bounded by the dimensions (areas, spellings, years), not the panel.
+    by_indicator = Window.partitionBy("indicator_id")
+    kept = sums.select(
+        "*",
+        F.sum("n_x").over(by_indicator).alias("n_values"),
+        F.min("min_x").over(by_indicator).alias("min_value"),
+        F.max("max_x").over(by_indicator).alias("max_value"),
+    )
+    degenerate = (F.col("n_values") < 2) | (F.col("min_value") == F.col("max_value"))
+    unit_sum = (F.col("sum_x") - F.col("n_x") * F.col("min_value")) / (F.col("max_value") - F.col("min_value"))
+    norm_sum = (
+        F.when(degenerate, F.lit(0.0))
+        .when(F.col("transform") == "lower", F.col("n_x") - unit_sum)
+        .otherwise(unit_sum)
+    )
+    # A degenerate indicator scores 0 on every row, even rows without a value. Keys out of
+    # scope count no rows; the scope is part of the expression, not a filter, so it is not
+    # pushed below the aggregation, where it would hide rows from the statistics.
+    norm_n = (
+        F.when(~_in_scope(years), F.lit(0))
+        .when(degenerate, F.col("n_rows"))
+        .otherwise(F.col("n_x"))
+    )
+    parts = kept.select(*INDEX_KEY, "bucket", "weight", norm_sum.alias("norm_sum"), norm_n.alias("norm_n"))
+    return (
+        parts.where(F.col("norm_n") > 0)
+        .groupBy(*INDEX_KEY, "bucket")
+        .agg((F.sum("norm_sum") / F.sum("norm_n")).alias("bucket_score"), F.max("weight").alias("weight"))
     )
 
 
@@ -121,7 +166,7 @@ def bucket_scores(
     years: tuple[int, int] | None = DEFAULT_YEARS,
 ) -> DataFrame:
     """Bucket score per key and bucket, with the key's number of buckets on every row."""
-    means = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years)
+    means = bucket_means(scoring_rows(observations, catalog, areas), years)
     n_buckets = F.count(F.lit(1)).over(Window.partitionBy(*INDEX_KEY))
     return means.select(*INDEX_KEY, "bucket", "bucket_score", n_buckets.alias("n_buckets"))
 
@@ -144,7 +189,7 @@ def coverage_gate(
     min_buckets: int = DEFAULT_MIN_BUCKETS,
 ) -> DataFrame:
     """Per key of the bucket scores: its number of buckets and whether it is scored."""
-    means = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years)
+    means = bucket_means(scoring_rows(observations, catalog, areas), years)
     return (
         means.groupBy(*INDEX_KEY)
         .agg(F.count(F.lit(1)).alias("n_buckets"))
@@ -169,7 +214,7 @@ def composite_index(
     """
     if canonical_names and areas is None:
         raise ValueError("canonical names need the area dimension")
-    rows = normalize(scoring_rows(observations, catalog, areas, canonical_names))
+    rows = scoring_rows(observations, catalog, areas, canonical_names)
     index = _index_from_means(bucket_means(rows, years), min_buckets)
     return index.select(*INDEX_KEY, "inequity_index")
 
@@ -187,7 +232,7 @@ def bucket_scores_wide(
     The pivot is a conditional aggregate over a known bucket list, fused with the gate and
     the weighted mean in a single aggregation over the bucket means.
     """
-    means = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years)
+    means = bucket_means(scoring_rows(observations, catalog, areas), years)
     cols = [F.max(F.when(F.col("bucket") == b, F.col("bucket_score"))).alias(b) for b in buckets]
     agg = means.groupBy(*INDEX_KEY).agg(
         *cols,
@@ -214,7 +259,7 @@ def bucket_contributions(
     and the contributions of a key add up to its index. The window runs over the bucket
     means, a few rows per key.
     """
-    means = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years)
+    means = bucket_means(scoring_rows(observations, catalog, areas), years)
     by_key = Window.partitionBy(*INDEX_KEY)
     share = F.col("weight") / F.sum("weight").over(by_key)
     scored = means.select(
@@ -243,7 +288,7 @@ def gate_sensitivity(
     running totals from the top threshold down give "at least t". Every step after the
     bucket means works on at most one row per bucket count.
     """
-    gate = bucket_means(normalize(scoring_rows(observations, catalog, areas)), years).groupBy(*INDEX_KEY).agg(
+    gate = bucket_means(scoring_rows(observations, catalog, areas), years).groupBy(*INDEX_KEY).agg(
         F.count(F.lit(1)).alias("n_buckets")
     )
     keys = gate.groupBy("n_buckets").agg(F.count(F.lit(1)).alias("keys"))
