@@ -59,3 +59,15 @@ def load_indicator_observations(
         raise ValueError("give either the catalog or explicit indicator ids")
     wanted = bucketed_catalog(catalog).select("indicator_id")
     return panel.join(wanted, "indicator_id", "left_semi").select(*PANEL_COLUMNS)
+
+
+def only_index_indicators(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Observations of the bucketed catalog indicators, filtered by a literal id list.
+
+    The ids of the configuration table are read (size-checked) and become an ``IN`` filter
+    on ``indicator_id``. On a panel partitioned by indicator, this prunes the partitions
+    of other indicators before any file is opened. On a flat table it is a pushed Parquet
+    filter. Joins that add bucket and weight still follow.
+    """
+    ids = catalog_ids(catalog, where=F.col("bucket").isNotNull())
+    return observations.where(F.col("indicator_id").isin(ids))

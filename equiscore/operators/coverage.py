@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from equiscore.functions import finite_or_null
 from equiscore.operators.areas import keep_countries
-from equiscore.operators.catalog import bucketed_catalog
+from equiscore.operators.catalog import only_index_indicators
 from equiscore.tables import INDEX_KEY
 
 
 def _index_indicator_rows(observations: DataFrame, catalog: DataFrame, *cols: str) -> DataFrame:
-    ids = bucketed_catalog(catalog).select("indicator_id")
-    return observations.select(*cols).join(ids, "indicator_id", "left_semi")
+    return only_index_indicators(observations.select(*cols), catalog)
 
 
 def _has_number(c: str = "value"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equiscore.functions import round_half_even
 from equiscore.operators.areas import keep_countries
-from equiscore.operators.catalog import bucketed_catalog
+from equiscore.operators.catalog import bucketed_catalog, only_index_indicators
 from equiscore.operators.coverage import observation_counts
 from equiscore.operators.ranking import latest_per_code
 
@@ -40,9 +40,9 @@ def export_indicators_long(
     Repeated rows, NULL names and NULL values stay; NaN becomes NULL, infinities stay.
     """
     cat = bucketed_catalog(catalog).select("indicator_id", "bucket", "alias")
-    rows = observations.select("country_iso3", "country_name", "year", "indicator_id", "value").where(
-        F.col("year").between(years[0], years[1])
-    )
+    rows = only_index_indicators(
+        observations.select("country_iso3", "country_name", "year", "indicator_id", "value"), catalog
+    ).where(F.col("year").between(years[0], years[1]))
     rows = keep_countries(rows.join(cat, "indicator_id"), areas)
     value = F.when(~F.isnan("value"), round_half_even("value"))
     return rows.select(

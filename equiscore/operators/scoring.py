@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from equiscore.functions import finite_or_null, parity_score
 from equiscore.operators.areas import keep_countries
-from equiscore.operators.catalog import bucketed_catalog
+from equiscore.operators.catalog import bucketed_catalog, only_index_indicators
 from equiscore.tables import INDEX_KEY
 
 DEFAULT_YEARS = (2015, 2024)
@@ -42,7 +42,8 @@ def scoring_rows(
     ``canonical_names`` replaces each name by the area's short name before anything else.
     """
     cat = bucketed_catalog(catalog).select("indicator_id", "bucket", "transform", "weight")
-    rows = observations.select(*INDEX_KEY, "indicator_id", "value").join(cat, "indicator_id")
+    panel = only_index_indicators(observations.select(*INDEX_KEY, "indicator_id", "value"), catalog)
+    rows = panel.join(cat, "indicator_id")
     if areas is not None:
         rows = keep_countries(rows, areas)
     if canonical_names:
