@@ -52,3 +52,19 @@ def test_python_runs_only_where_files_are_decoded(spark, small_dir):
         assert "Python" not in plan and "MapInPandas" not in plan, name
         checked += 1
     assert checked >= 40
+
+
+def test_index_reads_only_index_indicator_partitions(spark, small_dir):
+    import uuid
+
+    from equiscore.operators import scoring as S
+    from equiscore.sources.sinks import read_observations, write_observations
+
+    table = f"{spark.conf.get('spark.checkpoint.dir')}/pruning-{uuid.uuid4().hex[:8]}/observations"
+    write_observations(spark.read.parquet(f"{small_dir}/observations.parquet"), table).collect()
+    catalog = spark.read.parquet(f"{small_dir}/indicator_catalog.parquet")
+    areas = spark.read.parquet(f"{small_dir}/geo_areas.parquet")
+    plan = _plan(S.composite_index(read_observations(spark, table), catalog, areas))
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and table.split("/")[-2] in line)
+    partition_filters = scan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert "indicator_id" in partition_filters and " IN (" in partition_filters
