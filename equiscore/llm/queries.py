@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiscore.llm.language_model import score_texts
 from equiscore.llm.line_quality import judge_documents
 from equiscore.llm.mixing import mix_sources, tempered_shares
+from equiscore.llm.near_duplicates import near_duplicates
 from equiscore.llm.pieces import encode_documents
+from equiscore.llm.repeated_passages import without_repeats
 from equiscore.llm.secret_scan import KINDS, find_secrets, span_names
 from equiscore.llm.site_quality import score_quality
 from equiscore.llm.top_k import top_k
@@ -79,3 +82,21 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as subword pieces with merge-dropout, and whether they decode to its text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return encode_documents(docs, tokenizer_path())
+
+
+def document_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, by word counts and by a pair model learned outside fold 0 of 10."""
+    scores = score_texts(read_table(spark, root, "documents"), fold(10) != 0)
+    return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    found = without_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one that stays."""
+    found = near_duplicates(read_table(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -85,7 +85,8 @@ class Contexts:
         anchors = (smallest[inside] & np.uint64(2**PLACE_BITS - 1)).astype(np.int64)
         new = np.r_[True, (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1] + 1)]
         self.starts, self.stops = inside[new], inside[np.r_[np.flatnonzero(new)[1:] - 1, len(inside) - 1]] + least
-        self.hashes, self.keys = pieces[anchors[new]], np.repeat(ids, self.sizes)[self.starts]
+        # Anchors have small hashes by choice; hashed again they spread over all buckets.
+        self.hashes, self.keys = mixed(pieces[anchors[new]] ^ np.uint64(PIECE)), np.repeat(ids, self.sizes)[self.starts]
 
     def distinct_anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted distinct hashes, whether several keys have each, and each run's number among them."""
@@ -119,52 +120,53 @@ def expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
-def suffix_ranks(symbols: np.ndarray, longest: int) -> np.ndarray:
-    """The rank of every suffix, by sorting prefixes of 3, 6, 12, ... symbols up to ``longest``."""
-    n, reach = len(symbols), 3
-    padded = np.r_[symbols + 1, 0, 0]
-    key = padded[:n] << 42 | padded[1 : n + 1] << 21 | padded[2 : n + 2]
+def suffix_ranks(symbols: np.ndarray, least: int) -> np.ndarray:
+    """The rank of every suffix by its first ``least`` symbols or more: sort by 7, 14, 28, ... symbols."""
+    n, reach = len(symbols), 7
+    padded, key = np.r_[symbols, np.zeros(reach, np.int64)], np.zeros(n, np.int64)
+    for i in range(reach):
+        key = key << 9 | padded[i : n + i]
     while True:
         order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
-        if reach >= longest or rank[order[-1]] == n - 1:
+        if reach >= least:
+            rank[order] = np.arange(n)
             return rank
-        key = rank << 31 | np.r_[rank[reach:] + 1, np.zeros(min(reach, n), np.int64)][:n]
+        rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+        key = rank << 31
+        key[: n - reach] |= rank[reach:] + 1
         reach *= 2
 
 
 def groups_of_equal_starts(contexts: np.ndarray, lengths: np.ndarray, least: int) -> np.ndarray:
     """For every byte of the contexts a number; equal numbers share the next ``least`` bytes.
 
-    ``contexts`` are the bytes of all contexts in a row. Each gets an end mark of its own, so that no
-    match runs past an end.
+    ``contexts`` are the bytes of all contexts in a row. An end mark follows each. Bytes less than
+    ``least`` before an end get numbers of no meaning.
     """
-    n_texts, total = len(lengths), len(contexts) + len(lengths)
-    offsets = np.cumsum(lengths + 1) - lengths - 1
-    places = expanded(offsets, lengths)
-    symbols = np.empty(total, np.int64)
-    symbols[places] = contexts.astype(np.int64) + n_texts
-    symbols[offsets + lengths] = np.arange(n_texts)
-    rank = suffix_ranks(symbols, int(lengths.max()) + 1)
+    total = len(contexts) + len(lengths)
+    places = expanded(np.cumsum(lengths + 1) - lengths - 1, lengths)
+    symbols = np.zeros(total, np.int64)
+    symbols[places] = contexts.astype(np.int64) + 1
+    rank = suffix_ranks(symbols, least + 1)
     suffixes = np.empty(total, np.int64)
     suffixes[rank] = np.arange(total)
     # The transform: ``back[r]`` is the place, among sorted suffixes, of suffix r without its first symbol.
-    back = np.r_[rank[1:], rank[:1]][suffixes]
+    back = np.r_[rank[1:], rank[:1]][suffixes].astype(np.int32)
     first = symbols[suffixes]
-    border = np.r_[True, first[1:] != first[:-1]]
-    fresh, joined = border, np.flatnonzero(~border)
+    fresh = np.r_[True, first[1:] != first[:-1]]
+    joined = np.flatnonzero(~fresh)
+    before, after = back[joined - 1], back[joined]
     for _ in range(1, least):
         # A new border inside (back[r - 1], back[r]] moves one symbol to the front: r is a border too.
         count = np.cumsum(fresh, dtype=np.int32)
-        opened = count[back[joined]] > count[back[joined - 1]]
-        fresh = np.zeros(total, dtype=bool)
+        opened = count[after] > count[before]
+        fresh[:] = False
         fresh[joined[opened]] = True
-        border = border | fresh
-        joined = joined[~opened]
-        if not opened.any():
-            break
+        joined, before, after = joined[~opened], before[~opened], after[~opened]
+    border = np.ones(total, dtype=np.int32)
+    border[joined] = 0
     return np.cumsum(border)[rank[places]] - 1
 
 
