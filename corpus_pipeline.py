@@ -25,16 +25,22 @@ from equiscore.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of the ids, which may be null."""
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select(COLUMNS)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     kept = score_quality(docs, read_table(spark, root, "labels")).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    return only(docs, kept)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
+    # Rows that repeat an id are copies too.
+    return only(docs, first).dropDuplicates(["doc_id"])
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,7 +51,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Bring the sources to their target weights, in mixed order; documents of raised sources recur."""
     places = mix_sources(docs.select("doc_id", "source"), tempered_shares(docs, "source")).select("doc_id", "slot", "place")
-    return docs.join(places, "doc_id").repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(COLUMNS)
+    placed = docs.join(places, docs["doc_id"].eqNullSafe(places["doc_id"])).drop(places["doc_id"])
+    return placed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

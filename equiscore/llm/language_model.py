@@ -12,7 +12,7 @@ levels are left to the word's own probability. Word counts and the mass left ove
 
 Documents are packed into blocks of word numbers once; blocks ask buckets of words for their counts.
 
-Defined results for odd input: a null or empty text has one token, its end; repeated rows count and
+Defined results for odd input: a null or empty text has one token, its end; a null key stays null; repeated rows count and
 score one by one; extra columns are ignored; without training documents every word has count 0; an
 empty table gives an empty result.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscore.llm.hashing import mixed, word_hashes
-from equiscore.llm.routing import bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, text_size, with_answers
+from equiscore.llm.routing import NO_KEY, bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, text_size, with_answers
 from equiscore.session import cut_lineage
 
 END = np.uint64(0xA5A5A5A55A5A5A5B)
@@ -203,7 +203,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     bits = bucket_bits(text_size(docs, text), BYTES_PER_BUCKET)
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
+    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.coalesce(F.col(text), F.lit("")).alias("body"))
     blocks = cut_lineage(packed_blocks(rows))
     answers = cut_lineage(word_counts(blocks, bits))
@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     return counted.mapInPandas(
         scored, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    ).select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
+    ).select(F.when(F.col("id") != NO_KEY, F.col("id")).alias(key), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
              "base_score", "score")
 
 

@@ -16,7 +16,8 @@ link that matters for the components:
 Crowded bands are cut into chunks that differ from band to band, so no task holds a whole group.
 
 Defined results for odd input: a null or empty text has no shingles, links with nothing and is its
-own component; a text of fewer words than a shingle is one shingle; repeated rows are copies; extra
+own component; a text of fewer words than a shingle is one shingle; a null key counts as larger than any
+other and stays null; repeated rows are copies; extra
 columns are ignored; an empty table gives an empty result.
 """
 
@@ -26,11 +27,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscore.llm.components import connected_components
 from equiscore.llm.hashing import mixed, windows, word_hashes
+from equiscore.llm.routing import NO_KEY
 from equiscore.session import cut_lineage
 
 BANDS, ROWS = 32, 4
@@ -184,6 +186,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                     miss: float = 1e-6) -> DataFrame:
     """Per document: its key, n_shingles and component_id, the smallest key reachable over links."""
     bounds = least_matches(percent / 100, miss)
+    docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias(key), text)
     signed = cut_lineage(signed_documents(docs, key, text, words))
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "signature", "bands")).alias("c"))
     classes = classes.select("set_id", "c.id", "c.signature", "c.bands")
@@ -219,5 +222,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     of_class = classes.select("set_id", "id").join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component"))
     linked = signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+
+    def named(id_: Column) -> Column:
+        return F.when(id_ != NO_KEY, id_)
+
     return linked.join(of_class, "set_id", "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+        named(F.col("id")).alias(key), "n_shingles", named(F.coalesce("component", "id")).alias("component_id"))

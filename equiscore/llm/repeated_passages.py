@@ -29,12 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscore.llm.hashing import BYTE_VALUES, POWERS, mixed
-from equiscore.llm.routing import bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, text_size, with_answers
+from equiscore.llm.routing import NO_KEY, bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, text_size, with_answers
 from equiscore.session import cut_lineage
 
 PIECE = 16
 PLACE_BITS = 30
-NO_KEY = 2**63 - 1
 BYTES_PER_BUCKET = 6_000_000
 
 

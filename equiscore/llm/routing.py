@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARACTERS = 6_000_000
+# Stands for a null key inside an operator.
+NO_KEY = 2**63 - 1
 
 
 def text_size(docs: DataFrame, text: str) -> int:
