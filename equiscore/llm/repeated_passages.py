@@ -35,6 +35,8 @@ from equiscore.session import cut_lineage
 PIECE = 16
 PLACE_BITS = 30
 BYTES_PER_BUCKET = 6_000_000
+# A bucket's contexts are worked on in 2**3 parts by anchor, which fit a processor's cache better.
+PART_BITS = 3
 
 
 def packed_blocks(docs: DataFrame) -> DataFrame:
@@ -104,9 +106,9 @@ class Contexts:
         POWERS.to(len(self.raw) + 1)
         sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[self.raw] * POWERS.up[: len(self.raw)])]
         names = mixed((sums[self.stops] - sums[self.starts]) * POWERS.down[self.starts] + self.stops.astype(np.uint64) - self.starts.astype(np.uint64))
-        # The bucket leads, so that the contexts of one bucket are neighbours.
-        if bits:
-            names = self.hashes >> np.uint64(64 - bits) << np.uint64(64 - bits) | names >> np.uint64(bits)
+        # The anchor's bucket and part lead, so that their contexts are neighbours.
+        lead = bits + PART_BITS
+        names = self.hashes >> np.uint64(64 - lead) << np.uint64(64 - lead) | names >> np.uint64(lead)
         found, first, where = np.unique(names, return_index=True, return_inverse=True)
         keys = np.full(len(found), NO_KEY)
         np.minimum.at(keys, where, self.keys)
@@ -215,20 +217,23 @@ def ask_contexts(blocks: DataFrame, bits: int, least: int) -> DataFrame:
         ask, "bucket int, block bigint, names binary, keys binary, lengths binary, bytes binary")
 
 
-def answer_contexts(part: pd.DataFrame, least: int) -> pd.DataFrame:
+def answer_contexts(part: pd.DataFrame, bits: int, least: int) -> pd.DataFrame:
     """For each context of each block one bit per string in it: whether a smaller key has the string."""
     names, keys, lengths, raw = (
         np.frombuffer(b"".join(part[c]), kind)
         for c, kind in (("names", np.uint64), ("keys", np.int64), ("lengths", np.int32), ("bytes", np.uint8)))
     lengths = lengths.astype(np.int64)
-    _, first, where = np.unique(names, return_index=True, return_inverse=True)
+    distinct, first, where = np.unique(names, return_index=True, return_inverse=True)
     smallest = np.full(len(first), NO_KEY)
     np.minimum.at(smallest, where, keys)
     own = lengths[first]
-    groups = groups_of_equal_starts(raw[expanded((np.cumsum(lengths) - lengths)[first], own)], own, least)
-    strings = own - least + 1
+    offsets, parts, n_groups = (np.cumsum(lengths) - lengths)[first], [], 0
+    for _, s in slices_by_bucket(distinct << np.uint64(bits), PART_BITS):
+        parts.append(groups_of_equal_starts(raw[expanded(offsets[s], own[s])], own[s], least) + n_groups)
+        n_groups = int(parts[-1].max()) + 1
+    groups, strings = np.concatenate(parts), own - least + 1
     groups = groups[expanded(np.cumsum(own) - own, strings)]
-    group_key = np.full(int(groups.max()) + 1, NO_KEY)
+    group_key = np.full(n_groups, NO_KEY)
     np.minimum.at(group_key, groups, np.repeat(smallest, strings))
     # Back to the contexts as the blocks sent them.
     counts = strings[where]
@@ -268,7 +273,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         answer_anchors, "block bigint, bucket int, answer binary")
     blocks = cut_lineage(with_answers(blocks, shared))
     masks = ask_contexts(blocks, bits, least).groupBy("bucket").applyInPandas(
-        lambda part: answer_contexts(part, least), "block bigint, bucket int, answer binary")
+        lambda part: answer_contexts(part, bits, least), "block bigint, bucket int, answer binary")
     judged = with_answers(blocks.withColumnRenamed("answer", "shared"), masks).withColumnsRenamed({"answer": "masks", "shared": "answer"})
 
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
