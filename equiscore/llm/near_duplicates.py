@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash bands, Bayesian pruning of candidates and exact verification.
 
 A document is the set of its distinct five-word shingles. Documents with equal sets are one class
-and go on as one representative. Signatures of 128 minima are cut into 32 bands; classes that
-share a band are candidates. At a similarity of 0.75, a pair misses all bands once in 200,000.
+and go on as one representative. The first 128 of 512 minima are cut into 32 bands; classes that share
+a band are candidates. At a similarity of 0.75, a pair misses all bands once in 200,000.
 
 Candidates are compared batch by batch of their signatures. After each batch, a pair is dropped
 when the posterior chance that it reaches the threshold falls below ``miss``. Survivors are
@@ -36,10 +36,10 @@ from equiscore.llm.routing import NO_KEY
 from equiscore.session import cut_lineage
 
 BANDS, ROWS = 32, 4
-BATCH = 32
+HASHES, BATCH = 512, 64
 CHUNK = 1000
 ROWS_PER_TASK = 20_000
-FACTORS = np.random.default_rng(7).integers(1, 2**63, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = np.random.default_rng(7).integers(1, 2**63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -48,16 +48,16 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value of each of 128 hash functions over a set."""
+    """The smallest value of each hash function over a set."""
     least = np.full(len(FACTORS), np.uint64(2**64 - 1))
-    for i in range(0, len(hashes), 2048):
-        least = np.minimum(least, (FACTORS * hashes[None, i : i + 2048]).min(axis=1))
+    for i in range(0, len(hashes), 512):
+        least = np.minimum(least, (FACTORS * hashes[None, i : i + 512]).min(axis=1))
     return least
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+    for column in least[: BANDS * ROWS].reshape(BANDS, ROWS).T:
         keys = mixed(keys * np.uint64(0xD6E8FEB86659FD93) + column)
     return keys.view(np.int64)
 
@@ -69,7 +69,7 @@ def least_matches(threshold: float, miss: float) -> list[int]:
     """
     s = (np.arange(20_000) + 0.5) / 20_000
     bounds = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, HASHES + 1, BATCH):
         for m in range(n + 1):
             log = m * np.log(s) + (n - m) * np.log1p(-s)
             density = np.exp(log - log.max())
@@ -108,13 +108,18 @@ def spanning_pairs(ids: np.ndarray, signatures: np.ndarray, bounds: list[int]) -
 
 
 def crossing_pairs(group: pd.DataFrame, signatures: np.ndarray, bounds: list[int]) -> list[tuple[int, int]]:
-    """Surviving pairs of a visiting class and any class of another component."""
+    """Surviving pairs of a visiting class and any class of another component.
+
+    A pair that shares several bands is reported in the first of them only.
+    """
     ids, components, visits = group["id"].to_numpy(), group["component"].to_numpy(), group["visits"].to_numpy()
-    homes = np.flatnonzero(~visits)
+    homes, band = np.flatnonzero(~visits), int(group["number"].iloc[0])
+    banded = signatures[:, : BANDS * ROWS].reshape(len(ids), BANDS, ROWS)
     pairs = []
     for node in np.flatnonzero(visits):
         there = homes[components[homes] != components[node]]
         there = there[surviving(signatures[node], signatures[there], bounds) >= 0]
+        there = there[~(banded[there, :band] == banded[node, :band]).all(axis=2).any(axis=1)]
         pairs += [(int(ids[node]), int(x)) for x in ids[there]]
     return pairs
 
@@ -125,7 +130,7 @@ def pairs_in_groups(rows: DataFrame, find: Callable, n_rows: int) -> DataFrame:
 
     def found(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["band", "chunk", "id"], ignore_index=True)
-        signatures = np.frombuffer(b"".join(part["signature"]), dtype=np.uint16).reshape(len(part), -1)
+        signatures = np.frombuffer(b"".join(part["signature"]), dtype=np.uint8).reshape(len(part), -1)
         groups = part[["band", "chunk"]].to_numpy()
         cuts = np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1
         pairs = {
@@ -140,7 +145,7 @@ def pairs_in_groups(rows: DataFrame, find: Callable, n_rows: int) -> DataFrame:
 
 
 def signed_documents(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
-    """id, n_shingles, set_id (128 bits of the set), signature (16 bits of each minimum) and bands."""
+    """id, n_shingles, set_id (128 bits of the set), signature (8 bits of each minimum) and bands."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,7 +154,7 @@ def signed_documents(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
                 own = shingles(text_, n)
                 least = signature(own)
                 name = np.array([own.sum(), mixed(own ^ np.uint64(99)).sum()], dtype=np.uint64).tobytes()
-                rows.append((len(own), name, (least >> np.uint64(48)).astype(np.uint16).tobytes(), band_keys(least)))
+                rows.append((len(own), name, (least >> np.uint64(56)).astype(np.uint8).tobytes(), band_keys(least)))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature", "bands"])
             out.insert(0, "id", batch["id"].to_numpy())
             yield out
@@ -191,7 +196,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "signature", "bands")).alias("c"))
     classes = classes.select("set_id", "c.id", "c.signature", "c.bands")
 
-    banded = classes.select("id", F.explode("bands").alias("band"))
+    banded = classes.select("id", F.posexplode("bands").alias("number", "band"))
     crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     crowded = cut_lineage(banded.join(crowds, "band"))
     n_rows = crowded.count()
@@ -212,7 +217,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     homes = open_bands.withColumn("chunk", chunk).withColumn("visits", F.lit(False))
     visitors = open_bands.where("component <> largest").withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / CHUNK) - 1))).withColumn("visits", F.lit(True))
-    columns = ["band", "chunk", "id", "component", "visits"]
+    columns = ["number", "band", "chunk", "id", "component", "visits"]
     meeting = cut_lineage(homes.select(columns).union(visitors.select(columns)))
     crossing = pairs_in_groups(
         meeting.join(signatures, "id"), lambda g, s: crossing_pairs(g, s, bounds), meeting.count())
