@@ -138,11 +138,14 @@ def bucket_means(rows: DataFrame, years: tuple[int, int] | None = DEFAULT_YEARS)
         F.max("max_x").over(by_indicator).alias("max_value"),
     )
     degenerate = (F.col("n_values") < 2) | (F.col("min_value") == F.col("max_value"))
-    unit_sum = (F.col("sum_x") - F.col("n_x") * F.col("min_value")) / (F.col("max_value") - F.col("min_value"))
+    # Rounding can put a mean just outside its own values; clipped, scores stay in [0, 1].
+    mean = F.greatest(F.col("min_x"), F.least(F.col("max_x"), F.col("sum_x") / F.col("n_x")))
+    unit = (mean - F.col("min_value")) / (F.col("max_value") - F.col("min_value"))
     norm_sum = (
         F.when(degenerate, F.lit(0.0))
-        .when(F.col("transform") == "lower", F.col("n_x") - unit_sum)
-        .otherwise(unit_sum)
+        .when(F.col("n_x") == 0, F.lit(0.0))
+        .when(F.col("transform") == "lower", F.col("n_x") * (1 - unit))
+        .otherwise(F.col("n_x") * unit)
     )
     # A degenerate indicator scores 0 on every row, even rows without a value. Keys out of
     # scope count no rows; the scope is part of the expression, not a filter, so it is not

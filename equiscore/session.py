@@ -1,14 +1,13 @@
 """Session settings and shared locations for jobs.
 
 Jobs cut lineage and keep progress in the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; ``local_session`` sets one
-only for a local run where it is unset.
+``spark.checkpoint.dir``. The setting is read from the session and can't change once it runs;
+``local_session`` gives a local run its own.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "equiscore",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str = "spark-checkpoints") -> SparkSession:
     """A local session for command-line runs and tests: AQE on, UI off, UTC."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -29,31 +28,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(CHECKPOINT_KEY, os.path.abspath(checkpoint_dir))
         .config("spark.driver.memory", os.environ.get("EQUISCORE_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir is not None:
-        spark.conf.set(CHECKPOINT_KEY, checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    On a local master without one, a fresh folder is made and recorded in the session; on a
-    cluster the setting is required, since a machine-local folder is not shared.
-    """
+    """The session's shared checkpoint folder, which must be set when the session is built."""
     current = spark.conf.get(CHECKPOINT_KEY, None)
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs on a cluster")
-    made = tempfile.mkdtemp(prefix="equiscore-")
-    spark.conf.set(CHECKPOINT_KEY, made)
-    spark.sparkContext.setCheckpointDir(made + "/rdd")
-    return made
+    if not current:
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder when building the session")
+    return current.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

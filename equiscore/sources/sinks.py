@@ -80,6 +80,8 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> Non
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )

@@ -93,7 +93,8 @@ class LandedHarmonizer:
             .where(F.col("path").startswith(L.UNESCO_PREFIX) & F.col("suffix").isin("csv", "xlsx"))
             .select(F.col("stem").alias(PARTITION_COLUMN))
         )
-        staged_all = spark.read.parquet(self._path("_state/staged"))
+        # With only unreadable files so far there is no staged row to take a schema from.
+        staged_all = spark.read.schema(staged.schema).parquet(self._path("_state/staged"))
         touched = (
             staged_all.where(F.col("batch_id") == batch_id).select(PARTITION_COLUMN).unionByName(touched_stems)
         ).distinct()

@@ -17,9 +17,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(cores=4, shuffle_partitions=8, app="equiscore-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    session = local_session(cores=4, shuffle_partitions=8, app="equiscore-tests",
+                            checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
