@@ -10,10 +10,11 @@ verified on their full sets. Not all pairs of a crowded band are looked at. Two
 link that matters for the components:
 
 1. Within chunks of a band, each class is tied to the most similar one seen (a spanning tree).
-2. Where a band still holds several components, every class outside the largest one is compared
-   with all others there, and each surviving pair across components is verified.
+2. Where a band still holds several components, every class outside the largest one meets all others
+   there, chunk by chunk. Classes with a surviving partner in another component meet again with their
+   full sets, and one verified link per pair of components is kept. Pairs are never written out.
 
-Crowded bands are cut into chunks that differ from band to band, so no task holds a whole group.
+Crowded bands are cut into chunks, by classes and by shingles, so no task holds a whole group.
 
 Defined results for odd input: a null or empty text has no shingles, links with nothing and is its
 own component; a text of fewer words than a shingle is one shingle; a null key counts as larger than any
@@ -37,8 +38,8 @@ from equiscore.session import cut_lineage
 
 BANDS, ROWS = 32, 4
 HASHES, BATCH = 512, 64
-CHUNK = 1000
-ROWS_PER_TASK = 20_000
+CHUNK, CHUNK_SHINGLES = 1000, 5_000_000
+ROWS_PER_TASK, SHINGLES_PER_TASK = 20_000, 10_000_000
 FACTORS = np.random.default_rng(7).integers(1, 2**63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -91,15 +92,20 @@ def surviving(one: np.ndarray, others: np.ndarray, bounds: list[int]) -> np.ndar
     return matches
 
 
-def spanning_pairs(ids: np.ndarray, signatures: np.ndarray, bounds: list[int]) -> list[tuple[int, int]]:
+def stacked(signatures: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(signatures), -1)
+
+
+def spanning_pairs(group: pd.DataFrame, bounds: list[int]) -> list[tuple[int, int]]:
     """A spanning forest of most similar pairs: grow a tree by the best edge, start anew where none survives."""
+    ids, signatures = group["id"].to_numpy(), stacked(group["signature"])
     pairs, best, partner = [], np.full(len(ids), -1), np.zeros(len(ids), dtype=np.int64)
     left = np.arange(len(ids))
     while len(left):
         at = int(np.argmax(best[left]))
         node = left[at]
         if best[node] >= 0:
-            pairs.append((int(ids[node]), int(ids[partner[node]])))
+            pairs.append(tuple(sorted((int(ids[node]), int(ids[partner[node]])))))
         left = np.delete(left, at)
         found = surviving(signatures[node], signatures[left], bounds)
         better = found > best[left]
@@ -107,41 +113,55 @@ def spanning_pairs(ids: np.ndarray, signatures: np.ndarray, bounds: list[int]) -
     return pairs
 
 
-def crossing_pairs(group: pd.DataFrame, signatures: np.ndarray, bounds: list[int]) -> list[tuple[int, int]]:
-    """Surviving pairs of a visiting class and any class of another component.
+def crossing_rows(group: pd.DataFrame, bounds: list[int]) -> list[list[int]]:
+    """The rows of visiting classes and others that form a surviving pair across components.
 
-    A pair that shares several bands is reported in the first of them only.
+    A pair that shares several bands counts in the first of them only.
     """
-    ids, components, visits = group["id"].to_numpy(), group["component"].to_numpy(), group["visits"].to_numpy()
-    homes, band = np.flatnonzero(~visits), int(group["number"].iloc[0])
-    banded = signatures[:, : BANDS * ROWS].reshape(len(ids), BANDS, ROWS)
-    pairs = []
+    components, visits, signatures = group["component"].to_numpy(), group["visits"].to_numpy(), stacked(group["signature"])
+    homes, band = np.flatnonzero(visits == 0), int(group["number"].iloc[0])
+    banded = signatures[:, : BANDS * ROWS].reshape(len(group), BANDS, ROWS)
+    used = np.zeros(len(group), dtype=bool)
     for node in np.flatnonzero(visits):
         there = homes[components[homes] != components[node]]
         there = there[surviving(signatures[node], signatures[there], bounds) >= 0]
         there = there[~(banded[there, :band] == banded[node, :band]).all(axis=2).any(axis=1)]
-        pairs += [(int(ids[node]), int(x)) for x in ids[there]]
-    return pairs
+        used[there] = True
+        used[node] |= len(there) > 0
+    return group.loc[used, ["band", "chunk", "id", "component", "visits"]].to_numpy().tolist()
+
+
+def crossing_links(group: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links between components, verified on full sets; components that a link joins are one from then on."""
+    ids, labels, visits = group["id"].to_numpy(), group["component"].to_numpy(copy=True), group["visits"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in group["set"]]
+    homes, sizes = np.flatnonzero(visits == 0), np.array([len(x) for x in sets])
+    known, codes = np.unique(np.concatenate([sets[i] for i in homes]), return_inverse=True)
+    starts = np.r_[0, np.cumsum(sizes[homes])[:-1]]
+    links = []
+    for node in np.flatnonzero(visits):
+        shared = np.isin(known, sets[node], assume_unique=True)
+        common = np.add.reduceat(shared[codes], starts, dtype=np.int64)
+        similar = 100 * common >= percent * (sizes[node] + sizes[homes] - common)
+        there = homes[similar & (labels[homes] != labels[node])]
+        joined, first = np.unique(labels[there], return_index=True)
+        links += [tuple(sorted((int(ids[node]), int(x)))) for x in ids[there[first]]]
+        labels[np.isin(labels, joined)] = labels[node]
+    return links
 
 
-def pairs_in_groups(rows: DataFrame, find: Callable, n_rows: int) -> DataFrame:
-    """Apply ``find`` to the rows of each (band, chunk); many small groups share a task call."""
-    calls = max(1, -(-n_rows // ROWS_PER_TASK))
+def in_groups(rows: DataFrame, find: Callable, calls: int, columns: list[str]) -> DataFrame:
+    """Apply ``find`` to the rows of each (band, chunk); many small groups share one of the ``calls``."""
 
     def found(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["band", "chunk", "id"], ignore_index=True)
-        signatures = np.frombuffer(b"".join(part["signature"]), dtype=np.uint8).reshape(len(part), -1)
         groups = part[["band", "chunk"]].to_numpy()
         cuts = np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1
-        pairs = {
-            (min(p), max(p))
-            for a, b in zip([0, *cuts], [*cuts, len(part)]) if b - a > 1
-            for p in find(part.iloc[a:b], signatures[a:b])
-        }
-        return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
+        out = [x for a, b in zip([0, *cuts], [*cuts, len(part)]) if b - a > 1 for x in find(part.iloc[a:b])]
+        return pd.DataFrame(out, columns=columns, dtype="int64").drop_duplicates()
 
-    spread = F.pmod(F.xxhash64("band", "chunk"), F.lit(calls))
-    return rows.groupBy(spread).applyInPandas(found, "a bigint, b bigint").distinct()
+    spread = F.pmod(F.xxhash64("band", "chunk"), F.lit(max(1, calls)))
+    return rows.groupBy(spread).applyInPandas(found, ", ".join(f"{c} bigint" for c in columns)).distinct()
 
 
 def signed_documents(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
@@ -163,13 +183,20 @@ def signed_documents(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
         signed, "id bigint, n_shingles bigint, set_id binary, signature binary, bands array<bigint>")
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by at least ``percent``."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, n: int) -> DataFrame:
+    """id and set (its sorted shingle hashes) of the documents with one of the ids."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "set": [shingles(t, n).tobytes() for t in batch["body"]]})
 
+    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
+    return bodies.join(ids.distinct(), "id", "left_semi").mapInPandas(packed, "id bigint, set binary")
+
+
+def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap by at least ``percent``."""
+
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -179,9 +206,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str, n: in
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body")).join(wanted, "id", "left_semi")
-    sets = bodies.mapInPandas(packed, "id bigint, set binary")
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), key, text, n)
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
     return joined.select("a", "b", "set_a", "set_b").mapInPandas(similar, "a bigint, b bigint").distinct()
@@ -193,35 +218,38 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     bounds = least_matches(percent / 100, miss)
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias(key), text)
     signed = cut_lineage(signed_documents(docs, key, text, words))
-    classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("id", "signature", "bands")).alias("c"))
-    classes = classes.select("set_id", "c.id", "c.signature", "c.bands")
+    classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min(F.struct("id", "n_shingles", "signature", "bands")).alias("c")).select("set_id", "c.*")
 
-    banded = classes.select("id", F.posexplode("bands").alias("number", "band"))
-    crowds = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = cut_lineage(banded.join(crowds, "band"))
-    n_rows = crowded.count()
+    banded = classes.select("id", "n_shingles", F.posexplode("bands").alias("number", "band"))
+    crowds = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where("n > 1")
+    crowds = crowds.select("band", F.greatest(F.ceil(F.col("n") / CHUNK), F.ceil(F.col("size") / CHUNK_SHINGLES)).alias("chunks"))
+    crowded = cut_lineage(banded.join(crowds, "band").withColumn("part", F.pmod(F.xxhash64("id", "band"), "chunks")))
     signatures = classes.select("id", "signature")
-    chunk = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("n") / CHUNK))
 
-    near = crowded.withColumn("chunk", chunk).join(signatures, "id")
-    tried = cut_lineage(pairs_in_groups(
-        near, lambda g, s: spanning_pairs(g["id"].to_numpy(), s, bounds), n_rows))
+    near = crowded.select("band", F.col("part").alias("chunk"), "id").join(signatures, "id")
+    tried = cut_lineage(in_groups(near, lambda g: spanning_pairs(g, bounds), crowded.count() // ROWS_PER_TASK, ["a", "b"]))
     links = cut_lineage(verified_links(tried, docs, key, text, words, percent))
     parts = connected_components(links)
 
     placed = crowded.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("m"))
-    largest = sizes.groupBy("band").agg(F.max_by("component", "m").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    open_bands = placed.join(largest, "band")
-    homes = open_bands.withColumn("chunk", chunk).withColumn("visits", F.lit(False))
-    visitors = open_bands.where("component <> largest").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / CHUNK) - 1))).withColumn("visits", F.lit(True))
-    columns = ["number", "band", "chunk", "id", "component", "visits"]
-    meeting = cut_lineage(homes.select(columns).union(visitors.select(columns)))
-    crossing = pairs_in_groups(
-        meeting.join(signatures, "id"), lambda g, s: crossing_pairs(g, s, bounds), meeting.count())
-    more = verified_links(cut_lineage(crossing.join(tried, ["a", "b"], "left_anti")), docs, key, text, words, percent)
+    largest = sizes.groupBy("band").agg(
+        F.max_by("component", "m").alias("largest"), (F.sum("m") - F.max("m")).alias("outside")).where("outside > 0")
+    # Each of the band's chunks meets each share of the classes outside its largest component.
+    open_bands = placed.join(largest, "band").withColumn("shares", F.least("chunks", F.ceil(F.col("outside") / CHUNK)))
+    homes = open_bands.withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)"))).withColumn("visits", F.expr("0L"))
+    visitors = open_bands.where("component <> largest").withColumn("share", F.expr("part % shares")).withColumn(
+        "part", F.explode(F.expr("sequence(0L, chunks - 1)"))).withColumn("visits", F.expr("1L"))
+    meeting = cut_lineage(homes.union(visitors.select(homes.columns)).select(
+        "number", "band", F.expr("part * shares + share").alias("chunk"), "id", "component", "visits"))
+    crossing = cut_lineage(in_groups(
+        meeting.join(signatures, "id"), lambda g: crossing_rows(g, bounds), meeting.count() // ROWS_PER_TASK,
+        ["band", "chunk", "id", "component", "visits"]))
+    load = crossing.join(classes.select("id", "n_shingles"), "id").agg(F.sum("n_shingles")).first()[0] or 0
+    sets = shingle_sets(docs, crossing.select("id"), key, text, words)
+    more = in_groups(crossing.join(sets, "id"), lambda g: crossing_links(g, percent), load // SHINGLES_PER_TASK, ["a", "b"])
     components = connected_components(links.union(more))
 
     of_class = classes.select("set_id", "id").join(components.withColumnRenamed("node", "id"), "id", "left").select(
