@@ -11,6 +11,8 @@ Run from the command line::
     python -m equiscore.plans.jobs rewrite_observations INPUT OUTPUT
     python -m equiscore.plans.jobs publish_exports INPUT OUTPUT
     python -m equiscore.plans.jobs end_to_end_index INPUT OUTPUT
+    python -m equiscore.plans.jobs score_index INPUT OUTPUT
+    python -m equiscore.plans.jobs publish_stored_index INPUT OUTPUT [--index TABLE]
 """
 
 from __future__ import annotations
@@ -18,11 +20,16 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscore.operators import exports as X
+from equiscore.operators import ranking as R
 from equiscore.operators import scoring as S
+from equiscore.operators.areas import keep_countries
+from equiscore.operators.catalog import catalog_ids
+from equiscore.operators.coverage import coverage_matrix
 from equiscore.operators.layouts import detect_file_layouts, header_problem, tidy_landed_records
 from equiscore.operators.reshape import harmonize_layouts
 from equiscore.sources import landed as L
@@ -135,12 +142,61 @@ def end_to_end_index_job(spark: SparkSession, source: str, output: str) -> DataF
     return index
 
 
+def score_index_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """The composite index of the panel, stored as the table ``inequity_index_table``."""
+    index = S.composite_index(
+        read_table(spark, source, "observations"), read_table(spark, source, "indicator_catalog"),
+        read_table(spark, source, "geo_areas"))
+    index.write.mode("overwrite").parquet(_out(output, "inequity_index_table"))
+    return spark.read.parquet(_out(output, "inequity_index_table"))
+
+
+def stored_index(spark: SparkSession, path: str) -> DataFrame:
+    """An index table that an earlier run wrote."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no index is stored at {path}; the job score_index writes one") from error
+
+
+def publish_stored_index_job(spark: SparkSession, source: str, output: str, index: str | None = None) -> DataFrame:
+    """Publish an index stored earlier, at ``index`` or in the output folder, without scoring again.
+
+    Writes the index, its latest rows and the indicator coverage of the panel as CSV, and the
+    dashboard's year list, default year, year slice, top and bottom ten as tables under
+    ``dashboard``. Returns the published rows, scores unrounded; ``is_latest`` marks one row per
+    code: its latest year, and the smallest name in it.
+    """
+    areas, catalog = read_table(spark, source, "geo_areas"), read_table(spark, source, "indicator_catalog")
+    stored = R.clean_index(stored_index(spark, index or _out(output, "inequity_index_table")))
+    kept = keep_countries(stored.where(F.col("year").between(*S.DEFAULT_YEARS)), areas)
+    latest_first = Window.partitionBy("country_iso3").orderBy(F.desc("year"), "country_name")
+    rows = kept.select(
+        "country_iso3", "country_name", "year", "inequity_index",
+        (F.row_number().over(latest_first) == 1).alias("is_latest"))
+    rows.write.mode("overwrite").parquet(_out(output, "published_index"))
+    rows = spark.read.parquet(_out(output, "published_index"))
+    write_csv(X.export_index(rows), _out(output, "inequity_index"), sort_by=["ISO3", "Country", "Year"])
+    write_csv(X.export_index(rows.where("is_latest")), _out(output, "inequity_index_latest"), sort_by=["Year", "ISO3"])
+    for name, table in {
+        "index_years": R.index_years, "default_year": R.default_year, "year_slice": R.year_slice,
+        "top_ten": R.top_k, "bottom_ten": R.bottom_k,
+    }.items():
+        table(rows).write.mode("overwrite").parquet(_out(output, f"dashboard/{name}"))
+    indicators = catalog_ids(catalog, where=F.col("bucket").isNotNull())
+    coverage = coverage_matrix(read_table(spark, source, "observations"), catalog, indicators)
+    write_csv(coverage, _out(output, "coverage_by_country_year"))
+    return rows
+
+
 JOBS = {
     "harmonize_layout_tables": harmonize_layout_tables_job,
     "harmonize_landed_files": harmonize_landed_files_job,
     "rewrite_observations": rewrite_observations_job,
     "publish_exports": publish_exports_job,
     "end_to_end_index": end_to_end_index_job,
+    "score_index": score_index_job,
+    "publish_stored_index": publish_stored_index_job,
 }
 
 
@@ -149,9 +205,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("source", help="folder with one Parquet dataset per input table")
     parser.add_argument("output", help="folder that receives the job's tables")
+    parser.add_argument("--index", help="stored index table that publish_stored_index reads")
     args = parser.parse_args(argv)
+    if args.index and args.job != "publish_stored_index":
+        parser.error("--index is for publish_stored_index")
     spark = SparkSession.builder.appName(f"equiscore-{args.job}").getOrCreate()
-    report = JOBS[args.job](spark, args.source, args.output)
+    report = JOBS[args.job](spark, args.source, args.output, **({"index": args.index} if args.index else {}))
     for row in report.toLocalIterator():
         print(json.dumps(row.asDict(), default=str))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from equiscore.plans import jobs as J
@@ -73,3 +74,27 @@ def test_harmonize_landed_files_job_quarantines_and_reruns(spark, tmp_path):
     assert status[11] == "no_data_member" and status[5] == "legacy_workbook" and status[6] == "unsupported_suffix"
     problems = {r.file_id: r.header_problem for r in report if r.layout is not None}
     assert problems == {2: None, 3: None, 4: None, 7: None, 9: "missing year columns", 10: None}
+
+
+def test_stored_index_is_published_as_it_is(spark, small_dir):
+    out = _folder(spark, "stored")
+    with pytest.raises(FileNotFoundError, match="no index is stored"):
+        J.publish_stored_index_job(spark, small_dir, out)
+    code, other = [r[0] for r in spark.read.parquet(f"{small_dir}/geo_areas.parquet").where(
+        "NOT is_aggregate").orderBy("area_code").select("area_code").take(2)]
+    # Made-up scores and names.
+    spark.createDataFrame([
+        (code, " B ", 2021, 0.12345), (code, "A", 2021, 0.5), (code, "A", 2014, 0.9), (code, "A", 2016, 0.7),
+        (other, "C", 2020, float("nan")), (other, "C", 2019, 0.5), ("none", "D", 2021, 0.5), (None, "E", 2021, 0.5),
+    ], "country_iso3 STRING, country_name STRING, year INT, inequity_index DOUBLE").write.parquet(f"{out}/index")
+    rows = J.publish_stored_index_job(spark, small_dir, out, f"{out}/index")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        # A blank sorts before letters, so " B " is the smallest name of the latest year.
+        (code, " B ", 2021, 0.12345, True), (code, "A", 2016, 0.7, False), (code, "A", 2021, 0.5, False),
+        (other, "C", 2019, 0.5, True)]
+    top = spark.read.parquet(f"{out}/dashboard/top_ten").orderBy("rank").collect()
+    assert [(r["rank"], r.country_name) for r in top] == [(1, "A"), (2, " B ")]
+    published = J.read_csv(spark, f"{out}/inequity_index", J.INDEX_CSV_SCHEMA).where("Year = 2021")
+    assert {(r.Country, r.InequityIndex) for r in published.collect()} == {(" B ", 0.123), ("A", 0.5)}
+    assert J.score_index_job(spark, small_dir, out).columns == J.stored_index(
+        spark, f"{out}/inequity_index_table").columns
