@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from equiscore.llm.components import connected_components
 from equiscore.llm.hashing import mixed, windows, word_hashes
-from equiscore.llm.routing import NO_KEY
+from equiscore.llm.routing import NO_KEY, set_apart
 from equiscore.session import cut_lineage
 
 BANDS, ROWS = 32, 4
@@ -191,7 +191,8 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, key: str, text: str, n: int) -
             yield pd.DataFrame({"id": batch["id"], "set": [shingles(t, n).tobytes() for t in batch["body"]]})
 
     bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
-    return bodies.join(ids.distinct(), "id", "left_semi").mapInPandas(packed, "id bigint, set binary")
+    _, likely = set_apart(bodies, ids, "id")
+    return likely.join(ids.distinct(), "id", "left_semi").mapInPandas(packed, "id bigint, set binary")
 
 
 def verified_links(pairs: DataFrame, docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
@@ -218,8 +219,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     bounds = least_matches(percent / 100, miss)
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias(key), text)
     signed = cut_lineage(signed_documents(docs, key, text, words))
-    classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("id", "n_shingles", "signature", "bands")).alias("c")).select("set_id", "c.*")
+    classes = cut_lineage(signed.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min(F.struct("id", "n_shingles", "signature", "bands")).alias("c")).select("set_id", "c.*"))
 
     banded = classes.select("id", "n_shingles", F.posexplode("bands").alias("number", "band"))
     crowds = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where("n > 1")

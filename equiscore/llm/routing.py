@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK_CHARACTERS = 6_000_000
 # Stands for a null key inside an operator.
 NO_KEY = 2**63 - 1
+# A bitmap of keys has at most this many 64-bit words.
+BITMAP_WORDS = 2**18
 
 
 def text_size(docs: DataFrame, text: str) -> int:
@@ -61,3 +63,20 @@ def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
 def joined_answer(parts: list | None, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts if parts is not None else []), dtype=kind)
 
+
+def set_apart(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not among ``keys``, and the others, which an exact join must decide.
+
+    Keeps the texts of most documents out of that join's shuffle. The hashed keys are broadcast as
+    a bitmap of bounded size; the more keys there are, the more rows are left to the join.
+    """
+    bit = "shiftleft(1L, cast(shiftrightunsigned(_hash, 58) as int))"
+
+    def hashed(table: DataFrame) -> DataFrame:
+        return table.withColumn("_hash", F.xxhash64(F.col(key).cast("string"))).withColumn(
+            "_word", F.pmod("_hash", F.lit(BITMAP_WORDS)))
+
+    bitmap = hashed(keys.select(key)).groupBy("_word").agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    looked_up = hashed(rows).join(F.broadcast(bitmap), "_word", "left")
+    found = F.expr(f"coalesce(_bits & {bit}, 0L) <> 0")
+    return looked_up.where(~found).select(rows.columns), looked_up.where(found).select(rows.columns)
