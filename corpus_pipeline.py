@@ -17,30 +17,37 @@ from equiscore.llm.mixing import mix_sources, tempered_shares
 from equiscore.llm.near_duplicates import near_duplicates
 from equiscore.llm.pieces import encode_documents
 from equiscore.llm.queries import tokenizer_path
+from equiscore.llm.routing import set_apart
 from equiscore.llm.secret_scan import redact_secrets
 from equiscore.llm.site_quality import score_quality
-from equiscore.session import fresh_folder, local_session
+from equiscore.session import cut_lineage, fresh_folder, local_session
 from equiscore.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with one of the ids, which may be null."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select(COLUMNS)
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents with none of the ids, which may be null."""
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    kept = score_quality(docs, read_table(spark, root, "labels")).where("kept").select("doc_id").distinct()
-    return only(docs, kept)
+    docs = docs.select(COLUMNS)
+    judged = score_quality(docs, read_table(spark, root, "labels")).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    rejected = cut_lineage(judged.where("not kept").select("doc_id"))
+    good, unsure = set_apart(docs, rejected, "doc_id")
+    return good.union(without(unsure, rejected))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    # Rows that repeat an id are copies too.
-    return only(docs, first).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies; rows that repeat an id are copies too."""
+    docs = docs.select(COLUMNS)
+    found = near_duplicates(docs).groupBy("doc_id").agg(
+        F.max(F.expr("doc_id <=> component_id")).alias("first"), F.count("*").alias("n"))
+    copies = cut_lineage(found.where("not first or n > 1"))
+    single, unsure = set_apart(docs, copies, "doc_id")
+    return single.union(without(unsure, copies.where("not first")).dropDuplicates(["doc_id"]))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
