@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 PANEL_COLUMNS = ["country_iso3", "country_name", "year", "indicator_id", "value"]
 
-# A catalog is configuration, a few dozen rows; reading more than this many ids to the
-# Spark driver means the wrong table was passed.
-MAX_CATALOG_ROWS = 100_000
-
 
 def bucketed_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows that take part in the index (those with a bucket)."""
@@ -20,16 +16,12 @@ def bucketed_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_ids(catalog: DataFrame, where=None) -> list[str]:
-    """The catalog's indicator ids as a list, for scan filters and expected-file checks.
+    """The catalog's indicator ids as a sorted list, for scan filters, columns and expected files.
 
-    Only the id column of the configuration table travels to the Spark driver, and its size
-    is checked.
+    Only the distinct ids of the configuration table travel to the Spark driver.
     """
     df = catalog if where is None else catalog.where(where)
-    rows = df.select("indicator_id").distinct().limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"indicator catalog holds more than {MAX_CATALOG_ROWS} ids")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in df.select("indicator_id").distinct().collect() if r[0] is not None)
 
 
 def attach_catalog(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -64,7 +56,7 @@ def load_indicator_observations(
 def only_index_indicators(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Observations of the bucketed catalog indicators, filtered by a literal id list.
 
-    The ids of the configuration table are read (size-checked) and become an ``IN`` filter
+    The ids of the configuration table are read and become an ``IN`` filter
     on ``indicator_id``. On a panel partitioned by indicator, this prunes the partitions
     of other indicators before any file is opened. On a flat table it is a pushed Parquet
     filter. Joins that add bucket and weight still follow.

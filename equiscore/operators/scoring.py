@@ -115,28 +115,24 @@ def bucket_means(rows: DataFrame, years: tuple[int, int] | None = DEFAULT_YEARS)
     ``rows`` are scoring rows (with ``x``), not yet scaled. Scaling is affine per indicator,
     so the mean of scaled values over a key's rows of one indicator follows from the count,
     sum, least and greatest ``x`` of those rows: one partial aggregation per (key,
-    indicator) replaces a per-row pass. The per-indicator statistics are a window over the
-    same aggregated rows, so the panel is scanned once and never joined. Keys with NULL
+    indicator) replaces a per-row pass. The per-indicator statistics come from the same
+    sums and are broadcast back to them, so the panel is scanned once. Keys with NULL
     parts and years outside ``years`` take part in the statistics and are dropped
     afterwards.
     """
     group = [*INDEX_KEY, "indicator_id", "bucket", "transform", "weight"]
-    sums = rows.groupBy(*group).agg(
+    # In one struct, so that both readers of the sums need the same columns and share one shuffle.
+    sums = rows.groupBy(*group).agg(F.struct(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("x").alias("n_x"),
         F.sum("x").alias("sum_x"),
         F.min("x").alias("min_x"),
         F.max("x").alias("max_x"),
-    )
-    # Statistics per indicator over the aggregated rows: a window over at most one row per
-    # key and indicator, bounded by the dimensions (areas, spellings, years), not the panel.
-    by_indicator = Window.partitionBy("indicator_id")
-    kept = sums.select(
-        "*",
-        F.sum("n_x").over(by_indicator).alias("n_values"),
-        F.min("min_x").over(by_indicator).alias("min_value"),
-        F.max("max_x").over(by_indicator).alias("max_value"),
-    )
+    ).alias("s"))
+    # One row per index indicator: a proven small side.
+    stats = sums.groupBy("indicator_id").agg(
+        F.sum("s.n_x").alias("n_values"), F.min("s.min_x").alias("min_value"), F.max("s.max_x").alias("max_value"))
+    kept = sums.join(F.broadcast(stats), "indicator_id").select(*group, "s.*", "n_values", "min_value", "max_value")
     degenerate = (F.col("n_values") < 2) | (F.col("min_value") == F.col("max_value"))
     # Rounding can put a mean just outside its own values; clipped, scores stay in [0, 1].
     mean = F.greatest(F.col("min_x"), F.least(F.col("max_x"), F.col("sum_x") / F.col("n_x")))

@@ -30,7 +30,7 @@ from equiscore.operators import scoring as S
 from equiscore.operators.areas import keep_countries
 from equiscore.operators.catalog import catalog_ids
 from equiscore.operators.coverage import coverage_matrix
-from equiscore.operators.layouts import detect_file_layouts, header_problem, tidy_landed_records
+from equiscore.operators.layouts import header_problem, layout_roles, tidy_landed_records
 from equiscore.operators.reshape import harmonize_layouts
 from equiscore.sources import landed as L
 from equiscore.sources.sinks import read_csv, read_observations, write_csv, write_observations
@@ -75,12 +75,13 @@ def harmonize_landed_files_job(spark: SparkSession, source: str, output: str) ->
     stems that only a legacy workbook delivers.
     """
     landed = read_table(spark, source, "landed_files")
-    report = L.validate_landed_files(landed)
-    headers = L.landed_headers(L.chosen_landed_files(landed), ["csv", "xlsx", "zip"])
-    layouts = detect_file_layouts(headers).drop("path").join(
-        headers.select("file_id", header_problem(F.col("header"), F.col("kind")).alias("header_problem")), "file_id"
-    )
-    report.join(layouts, "file_id", "left").write.mode("overwrite").parquet(_out(output, "file_status"))
+    header, kind = F.col("header"), F.col("suffix")
+    details = layout_roles(header, kind) | {"header_problem": header_problem(header, kind)}
+    is_read = F.col("chosen") & header.isNotNull()
+    chosen = L.chosen_file_ids(landed).distinct().withColumn("chosen", F.lit(True))
+    L.landed_file_reports(landed).join(chosen, "file_id", "left").select(
+        "file_id", "path", "suffix", "status", *[F.when(is_read, c).alias(name) for name, c in details.items()]
+    ).write.mode("overwrite").parquet(_out(output, "file_status"))
     L.legacy_only_stems(landed).write.mode("overwrite").parquet(_out(output, "legacy_only"))
     panel = harmonize_landed(
         landed, read_table(spark, source, "area_aliases"), read_table(spark, source, "indicator_catalog")

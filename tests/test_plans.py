@@ -14,6 +14,20 @@ def test_scoring_runs_without_python(spark, small_dir):
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_scoring_reads_the_panel_once_and_has_no_window_by_indicator(spark, small_dir):
+    index = queries.build_composite_index(spark, small_dir)
+    index.collect()
+    final = _plan(index).split("Initial Plan")[0]
+    assert "Window" not in final
+    assert "ReusedExchange" in final
+    assert sum("FileScan" in line and "observations.parquet" in line for line in final.splitlines()) == 1
+
+
+def test_missing_files_need_no_nested_loop(spark, small_dir):
+    plan = _plan(queries.missing_indicator_files(spark, small_dir))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_scoring_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(queries.build_composite_index(spark, small_dir))
     for unused in ("disagg_type", "obs_status", "source:", "unit:"):
