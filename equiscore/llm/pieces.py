@@ -35,7 +35,9 @@ BLANK = "▁"
 # A word with the blanks before it; line ends and literal blank marks stand alone.
 UNITS = re.compile(f" *[^ \n{BLANK}]+| +|\n|{BLANK}")
 REMEMBERED_WORDS = 1_200_000
-TEXT_PER_BATCH = 4_000_000
+TEXT_PER_BATCH = 1_000_000
+# So many words are segmented together; bounds memory for very long texts.
+WORDS_TOGETHER = 50_000
 NONE = np.int64(1 << 62)
 
 
@@ -168,8 +170,9 @@ class Encoder:
             if len(known) > REMEMBERED_WORDS // len(self.seeds):
                 known.clear()
             new = list(set().union(*(units for w, units in rows if w == v)).difference(known))
-            if new:
-                known.update(zip(new, segment_words(self.pieces, new, self.dropout, seed)))
+            for i in range(0, len(new), WORDS_TOGETHER):
+                part = new[i : i + WORDS_TOGETHER]
+                known.update(zip(part, segment_words(self.pieces, part, self.dropout, seed)))
         return [np.frombuffer(b"".join(map(self.known[v].__getitem__, units)), dtype=np.int32) for v, units in rows]
 
     def encode(self, text: str, key: str = "") -> list[int]:
