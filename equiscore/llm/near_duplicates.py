@@ -56,6 +56,11 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
+def compact(least: np.ndarray) -> bytes:
+    """Eight bits of each minimum. Minima of large sets all begin with zeros, so their bits are mixed first."""
+    return mixed(least).astype(np.uint8).tobytes()
+
+
 def band_keys(least: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in least[: BANDS * ROWS].reshape(BANDS, ROWS).T:
@@ -120,12 +125,12 @@ def crossing_rows(group: pd.DataFrame, bounds: list[int]) -> list[list[int]]:
     """
     components, visits, signatures = group["component"].to_numpy(), group["visits"].to_numpy(), stacked(group["signature"])
     homes, band = np.flatnonzero(visits == 0), int(group["number"].iloc[0])
-    banded = signatures[:, : BANDS * ROWS].reshape(len(group), BANDS, ROWS)
+    earlier = np.stack(group["bands"].to_numpy())[:, :band]
     used = np.zeros(len(group), dtype=bool)
     for node in np.flatnonzero(visits):
         there = homes[components[homes] != components[node]]
         there = there[surviving(signatures[node], signatures[there], bounds) >= 0]
-        there = there[~(banded[there, :band] == banded[node, :band]).all(axis=2).any(axis=1)]
+        there = there[~(earlier[there] == earlier[node]).any(axis=1)]
         used[there] = True
         used[node] |= len(there) > 0
     return group.loc[used, ["band", "chunk", "id", "component", "visits"]].to_numpy().tolist()
@@ -174,7 +179,7 @@ def signed_documents(docs: DataFrame, key: str, text: str, n: int) -> DataFrame:
                 own = shingles(text_, n)
                 least = signature(own)
                 name = np.array([own.sum(), mixed(own ^ np.uint64(99)).sum()], dtype=np.uint64).tobytes()
-                rows.append((len(own), name, (least >> np.uint64(56)).astype(np.uint8).tobytes(), band_keys(least)))
+                rows.append((len(own), name, compact(least), band_keys(least)))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature", "bands"])
             out.insert(0, "id", batch["id"].to_numpy())
             yield out
@@ -246,7 +251,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     meeting = cut_lineage(homes.union(visitors.select(homes.columns)).select(
         "number", "band", F.expr("part * shares + share").alias("chunk"), "id", "component", "visits"))
     crossing = cut_lineage(in_groups(
-        meeting.join(signatures, "id"), lambda g: crossing_rows(g, bounds), meeting.count() // ROWS_PER_TASK,
+        meeting.join(classes.select("id", "signature", "bands"), "id"), lambda g: crossing_rows(g, bounds), meeting.count() // ROWS_PER_TASK,
         ["band", "chunk", "id", "component", "visits"]))
     load = crossing.join(classes.select("id", "n_shingles"), "id").agg(F.sum("n_shingles")).first()[0] or 0
     sets = shingle_sets(docs, crossing.select("id"), key, text, words)
