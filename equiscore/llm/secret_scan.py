@@ -5,7 +5,8 @@ of key characters that mixes letters and digits. A window slides over the run, a
 entropy of the window is kept up to date from the counts of the one character that enters and
 the one that leaves. A run is reported where its most random window reaches the bound of its
 character class (hex digits or the wider key alphabet). Runs of a known harmless form (UUIDs,
-counting sequences, placeholders) are suppressed by an allow-list.
+counting sequences, placeholders) are suppressed by an allow-list. Where a run isn't reported, its
+parts between separators are judged in the same way, so a key at the end of a path is found.
 
 Everything is a DataFrame expression on one row, so nothing is shuffled. Positions are code
 points from 0, ends exclusive.
@@ -29,7 +30,9 @@ ASSIGN = (
 )
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-KEY_RUN = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Key characters of a whole run, of its parts between "/" and "=", and of those between any separators.
+RUN_CHARACTERS = ("A-Za-z0-9+/_=-", "A-Za-z0-9+_-", "A-Za-z0-9+")
+KEY_RUNS = [f"(?<![{c}])(?=[{c}]*[0-9])[{c}]{{20,}}" for c in RUN_CHARACTERS]
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 
 WINDOW = 20
@@ -39,7 +42,7 @@ KEY_BITS = 3.75
 # Harmless forms: UUIDs, plain counting sequences, placeholders, file or URL paths of words.
 ALLOWED = (
     "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|0123456789|123456789|abcdefgh|example|placeholder|xxxxx"
-    "|^[a-z]+([-_/=][a-z]+|[-_/=][0-9]+)*$"
+    "|^[-_/=]*[a-z]+([-_/=][a-z]+|[-_/=][0-9]+)*[-_/=]*$"
 )
 
 
@@ -107,12 +110,15 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     found = docs.withColumn(
         "secrets",
         F.concat(assigned, matches_with_positions(body, ACCESS, "access"), matches_with_positions(body, HEX, "hex")),
-    ).withColumn("_runs", matches_with_positions(body, KEY_RUN, "entropy"))
-    fresh = F.filter(
-        "_runs",
-        lambda r: ~F.exists("secrets", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])) & is_random(r["value"]),
     )
-    return found.withColumn("secrets", F.sort_array(F.concat("secrets", fresh))).drop("_runs")
+    for pattern in KEY_RUNS:
+        fresh = F.filter(
+            "_runs",
+            lambda r: ~F.exists("secrets", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])) & is_random(r["value"]),
+        )
+        found = found.withColumn("_runs", matches_with_positions(body, pattern, "entropy")).withColumn(
+            "secrets", F.concat("secrets", fresh))
+    return found.withColumn("secrets", F.sort_array("secrets")).drop("_runs")
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
