@@ -5,8 +5,8 @@ Two sets of rules decide about a document:
 * Rules on the text alone: too few words, or too many words inside repeated three-word
   windows.
 * Line frequency across documents: lines are normalised (lower case, outer white
-  space trimmed) and hashed, and distinct texts holding a line are counted per host. A line held by
-  more texts than the limit is boilerplate and is removed everywhere but in the first
+  space trimmed) and hashed, and the documents holding a line are counted per host. A line held by
+  more documents than the limit is boilerplate and is removed everywhere but in the first
   document of the host that has it. A document that keeps too little of its text is depleted
   and rejected.
 
@@ -23,16 +23,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equiscore.llm.routing import set_apart
+from equiscore.session import cut_lineage
+
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """doc_id, the text ``t``, its words ``w`` (runs of other than ASCII white space) and ``n_words``."""
+def with_words(docs: DataFrame, *others: str) -> DataFrame:
+    """doc_id, the text ``t``, its words ``w`` (runs of other than ASCII white space), ``n_words`` and other columns."""
     text = F.coalesce(F.col("text"), F.lit(""))
     trimmed = F.btrim("t", F.lit(" \t\n\x0b\x0c\r"))
     return (
-        docs.select("doc_id", text.alias("t"))
+        docs.select("doc_id", text.alias("t"), *others)
         .withColumn("w", F.split(trimmed, WHITE_SPACE))
         .withColumn("n_words", F.when(F.get("w", F.lit(0)) == "", 0).otherwise(F.size("w")).cast("long"))
     )
@@ -75,16 +78,17 @@ def with_repeated_window_words(words: DataFrame) -> DataFrame:
     )
 
 
-def text_rules(docs: DataFrame) -> DataFrame:
-    """Per document the counts of the rules on the text alone."""
+def text_rules(docs: DataFrame, *others: str) -> DataFrame:
+    """Per document the counts of the rules on the text alone, beside other columns."""
     filled = F.filter(F.split("t", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    counted = with_words(docs).withColumn("filled", filled).select(
+    counted = with_words(docs, *others).withColumn("filled", filled).select(
         "doc_id",
         "w",
         "n_words",
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.regexp_count("t", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long").alias("n_dup_lines"),
+        *others,
     )
     return with_repeated_window_words(counted).drop("w")
 
@@ -105,37 +109,62 @@ def host_lines(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
-def depleted_documents(docs: DataFrame, host: str, max_documents: int, min_left: float) -> DataFrame:
-    """doc_id and the share of its characters outside boilerplate lines, for depleted documents."""
+def boilerplate_lines(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """Per document (host, doc_id, text hash) the hashes of its lines that are to be removed.
+
+    Documents without an id are told apart by their text.
+    """
     lines = host_lines(docs, host)
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text_hash"))
     frequent = (
-        lines.groupBy("host", "line_hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("host", "line_hash").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("texts") > max_documents)
+        lines.groupBy("host", "line_hash", "doc_id", unnamed.alias("unnamed")).agg(F.lit(1).alias("one"))
+        .groupBy("host", "line_hash")
+        .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"), F.min("unnamed").alias("first_unnamed"))
+        .where(F.col("documents") > max_documents)
     )
-    removed = F.when(F.col("first_doc") < F.col("doc_id"), F.col("chars")).otherwise(0)
+    first = F.when(F.col("first_doc").isNull(), F.col("text_hash") == F.col("first_unnamed")).otherwise(
+        F.col("doc_id").eqNullSafe(F.col("first_doc")))
     return (
-        lines.join(frequent, ["host", "line_hash"], "left")
-        .groupBy("doc_id").agg(F.sum("chars").alias("chars"), F.sum(removed).alias("removed"))
-        .where(F.col("chars") - F.col("removed") < min_left * F.col("chars"))
-        .select("doc_id", (1 - F.col("removed") / F.col("chars")).alias("left_share"))
+        lines.join(frequent, ["host", "line_hash"]).where(~first)
+        .groupBy("host", "doc_id", "text_hash").agg(F.collect_set("line_hash").alias("gone"))
+    )
+
+
+def line_characters(text: Column) -> Column:
+    """Characters of a text's lines without the white space around them."""
+    return F.aggregate(F.split(text, "\n"), F.lit(0), lambda n, x: n + F.length(F.btrim(x, F.lit(" \t\r"))))
+
+
+def without_boilerplate(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """doc_id, text, left_text (the text without boilerplate lines) and left_share, its share of the characters."""
+    gone = cut_lineage(boilerplate_lines(docs, host, max_documents))
+    rows = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    whole, unsure = set_apart(rows, gone, "text_hash")
+    same = (unsure["doc_id"].eqNullSafe(gone["doc_id"]) & (unsure["text_hash"] == gone["text_hash"])
+            & (unsure["host"] == gone["host"]))
+    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(
+        "gone", F.xxhash64(F.btrim(F.lower(x), F.lit(" \t\r")))))
+    cut = (
+        unsure.join(gone, same, "left").select(unsure["doc_id"], "text", "gone")
+        .withColumn("left_text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("left_share", F.when(F.col("gone").isNull(), 1.0).otherwise(
+            line_characters(F.col("left_text")) / line_characters(F.col("text"))))
     )
+    return whole.select("doc_id", "text", F.col("text").alias("left_text"), F.lit(1.0).alias("left_share")).union(cut.drop("gone"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                     max_documents: int = 20, min_left: float = 0.5) -> DataFrame:
-    """The counts of every document, whether the text rules fail it, and whether it is kept.
+    """The counts of every document, its text without boilerplate (``left_text``), and whether it is kept.
 
-    ``max_documents``: distinct texts of one host that may share a line before it counts as
+    ``max_documents``: documents of one host that may share a line before it counts as
     boilerplate. ``min_left``: share of a document's characters that must lie outside removed
-    boilerplate.
+    boilerplate. The counts and the text rules are about the text as it came.
     """
-    counts = text_rules(docs)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    depleted = depleted_documents(docs, host, max_documents, min_left)
     return (
-        counts.withColumn("base_failed", failed)
-        .join(depleted, "doc_id", "left")
-        .withColumn("left_share", F.coalesce("left_share", F.lit(1.0)))
+        text_rules(without_boilerplate(docs, host, max_documents), "left_text", "left_share")
+        .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left))
     )

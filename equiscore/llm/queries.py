@@ -74,8 +74,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_line_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document, and whether the rules keep it."""
-    return judge_documents(read_table(spark, root, "documents"))
+    """Counts of every document, whether the rules keep it, and length and digest of its text without boilerplate."""
+    judged = judge_documents(read_table(spark, root, "documents"))
+    return judged.withColumn("n_left_chars", F.length("left_text").cast("long")).withColumn(
+        "left_sha256", F.sha2("left_text", 256)).drop("left_text")
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
