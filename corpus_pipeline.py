@@ -41,13 +41,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows that repeat an id are copies too."""
-    docs = docs.select(COLUMNS)
-    found = near_duplicates(docs).groupBy("doc_id").agg(
-        F.max(F.expr("doc_id <=> component_id")).alias("first"), F.count("*").alias("n"))
-    copies = cut_lineage(found.where("not first or n > 1"))
-    single, unsure = set_apart(docs, copies, "doc_id")
-    return single.union(without(unsure, copies.where("not first")).dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may be null or repeated, so rows are told apart by id and text; rows equal in both are copies.
+    """
+    docs = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+    found = near_duplicates(docs, "row_key").groupBy("row_key").agg(F.max("component_id").alias("group"), F.count("*").alias("n"))
+    ids = docs.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+    placed = cut_lineage(found.join(ids, "row_key"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = placed.groupBy("group").agg(F.min_by("row_key", order).alias("row_key")).select("row_key")
+    copies = cut_lineage(placed.join(first, "row_key", "left_anti").select("row_key"))
+    single, unsure = set_apart(docs, copies.union(placed.where("n > 1").select("row_key")), "row_key")
+    return single.union(unsure.join(copies, "row_key", "left_anti").select(docs.columns).dropDuplicates(["row_key"])).select(COLUMNS)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -57,8 +63,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Bring the sources to their target weights, in mixed order; documents of raised sources recur."""
-    places = mix_sources(docs.select("doc_id", "source"), tempered_shares(docs, "source")).select("doc_id", "slot", "place")
-    placed = docs.join(places, docs["doc_id"].eqNullSafe(places["doc_id"])).drop(places["doc_id"])
+    docs = docs.select(*COLUMNS, F.xxhash64(*COLUMNS).alias("row_key"))
+    places = mix_sources(docs.select("row_key", "source"), tempered_shares(docs, "source"), key="row_key")
+    # Equal rows have a place each, but the text is joined to them once.
+    repeated = cut_lineage(docs.groupBy("row_key").count().where("count > 1").select("row_key"))
+    single, unsure = set_apart(docs, repeated, "row_key")
+    placed = single.union(unsure.dropDuplicates(["row_key"])).join(places.select("row_key", "slot", "place"), "row_key")
     return placed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(COLUMNS)
 
 

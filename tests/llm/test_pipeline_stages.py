@@ -23,6 +23,19 @@ def test_one_document_of_each_group_stays(spark, odd):
     assert set(kept) == first
 
 
+def test_documents_with_null_or_repeated_ids_stay_unless_their_text_is_a_copy(spark):
+    texts = [" ".join(f"t{i}w{k}" for k in range(40)) for i in range(9)]
+    # Ids 1 and 2 have two texts each; one text without an id is a near copy of document 3.
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[3]), (3, texts[4]), (None, texts[4] + " more"),
+            *[(None, t) for t in texts[5:]]]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_to_weights(spark, kept.union(kept.where("doc_id is null")), "").collect()
+    assert {r.text for r in mixed} == set(texts) and len(mixed) < 2 * (len(texts) + 4)
+
+
 def test_an_empty_table_stays_empty(spark, nothing):
     assert corpus_pipeline.keep_one_of_each_group(spark, nothing, "").columns == corpus_pipeline.COLUMNS
     assert corpus_pipeline.keep_one_of_each_group(spark, nothing, "").count() == 0
