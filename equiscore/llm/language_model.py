@@ -7,10 +7,12 @@ count gives, plus the word's own probability times the mass left over. That mass
 level of the context's count, over all pairs.
 
 All training documents are counted. The filter is sent to every task, so its size has a bound
-(``filter_bits``). Pairs seen once aren't stored, and where the rest outgrows the filter, the lowest
-levels are left to the word's own probability. Word counts and the mass left over are not affected.
+(``filter_bits``) and it holds the frequent pairs only. From which level on follows from the number of
+training words. Levels below that come from the buckets in which the pairs are counted, so every pair
+counts at any size of input. A pair that was never seen passes the filter in 5.6% of cases.
 
-Documents are packed into blocks of word numbers once; blocks ask buckets of words for their counts.
+Documents are packed into blocks of word numbers once; blocks ask buckets of words and of pairs for
+their counts.
 
 Defined results for odd input: a null or empty text has one token, its end; a null key stays null; repeated rows count and
 score one by one; extra columns are ignored; without training documents every word has count 0; an
@@ -33,7 +35,8 @@ from equiscore.session import cut_lineage
 
 END = np.uint64(0xA5A5A5A55A5A5A5B)
 DISCOUNT = 0.75
-PROBES = 4
+# With so many probes and bits an entry, 5.6% of absent entries pass.
+PROBES, ENTRY_BITS = 4, 6
 LEVELS = 40
 BYTES_PER_BUCKET = 64_000_000
 BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, sizes array<bigint>, words binary, tokens binary"
@@ -115,40 +118,55 @@ def word_counts(blocks: DataFrame, bits: int) -> DataFrame:
         answer, "block bigint, bucket int, answer binary, distinct bigint, mass array<double>")
 
 
-def pair_counts(counted: DataFrame, bits: int) -> DataFrame:
-    """Per bucket the pairs seen more than once: hash, level, and the sums by level of the context.
+def pair_counts(counted: DataFrame, bits: int, lowest: int) -> DataFrame:
+    """Per block and bucket the levels of the block's pairs below ``lowest``, 0 for all others.
 
+    A bucket's first row also has its pairs from that level on, and the sums by level of the context.
     Within a bucket 32 further bits name a pair, so a chance collision stays as rare at any size.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                own, counts = Block(row), joined_answer(row.answer, np.int64)
-                pairs, first, n = np.unique(own.pairs(own.in_training), return_index=True, return_counts=True)
-                contexts = level(counts[own.before[own.in_training][first]]).astype(np.uint8)
+                own, counts = Block(row), joined_answer(row.counts, np.int64)
+                pairs, first, where = np.unique(own.pairs(slice(None)), return_index=True, return_inverse=True)
+                n = np.bincount(where[own.in_training], minlength=len(pairs)).astype(np.uint32)
+                contexts = level(counts[own.before[first]]).astype(np.uint8)
                 short = (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
                 yield pd.DataFrame(
-                    [(b, short[s].tobytes(), n[s].astype(np.uint32).tobytes(), contexts[s].tobytes())
-                     for b, s in slices_by_bucket(pairs, bits)], columns=["bucket", "pairs", "n", "contexts"])
+                    [(b, row.block, short[s].tobytes(), n[s].tobytes(), contexts[s].tobytes())
+                     for b, s in slices_by_bucket(pairs, bits)], columns=["bucket", "block", "pairs", "n", "contexts"])
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
         pairs = np.frombuffer(b"".join(part["pairs"]), np.uint32)
         found, first, where = np.unique(pairs, return_index=True, return_inverse=True)
-        n = np.bincount(where, weights=np.frombuffer(b"".join(part["n"]), np.uint32))
+        levels = level(np.bincount(where, weights=np.frombuffer(b"".join(part["n"]), np.uint32))).astype(np.uint8)
         contexts = np.frombuffer(b"".join(part["contexts"]), np.uint8)[first]
-        kept = n > 1
-        levels = level(n[kept]).astype(np.int64)
-        # Seen mass by level of the pair and of its context.
-        seen = np.bincount(levels * LEVELS + contexts[kept], weights=count_of(levels) - DISCOUNT, minlength=LEVELS * LEVELS)
+        # Seen mass by level of the context.
+        seen = np.bincount(contexts, weights=np.where(levels > 0, count_of(levels) - DISCOUNT, 0), minlength=LEVELS)
+        frequent, answers = levels >= lowest, np.where(levels < lowest, levels, 0).astype(np.uint8)[where]
+        ends, others = np.cumsum(part["pairs"].str.len().to_numpy() // 4), [None] * (len(part) - 1)
         return pd.DataFrame({
-            "bucket": part["bucket"].iloc[:1].to_numpy(), "pairs": [found[kept].tobytes()],
-            "levels": [levels.astype(np.uint8).tobytes()], "sizes": [np.bincount(levels, minlength=LEVELS)], "seen": [seen],
+            "block": part["block"], "bucket": part["bucket"],
+            "answer": [answers[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)],
+            "pairs": [found[frequent].tobytes(), *others], "levels": [levels[frequent].tobytes(), *others],
+            "sizes": [np.bincount(levels[frequent], minlength=LEVELS), *others], "seen": [seen, *others],
         })
 
-    asked = counted.mapInPandas(ask, "bucket int, pairs binary, n binary, contexts binary")
+    asked = counted.mapInPandas(ask, "bucket int, block bigint, pairs binary, n binary, contexts binary")
     return asked.groupBy("bucket").applyInPandas(
-        merge, "bucket int, pairs binary, levels binary, sizes array<bigint>, seen array<double>")
+        merge, "block bigint, bucket int, answer binary, pairs binary, levels binary, sizes array<bigint>, seen array<double>")
+
+
+def lowest_stored_level(n_train: int, filter_bits: int) -> int:
+    """The lowest level from which on the entries of all pairs are sure to find room.
+
+    A pair of count c has at most c / 2**(lowest - 1) entries, and the counts add up to ``n_train``.
+    """
+    lowest = 2
+    while n_train * ENTRY_BITS > filter_bits << (lowest - 1):
+        lowest += 1
+    return lowest
 
 
 def probe_steps(short: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,18 +228,15 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     total = answers.agg(F.sum("distinct"), *[F.sum(F.get("mass", F.lit(i))) for i in range(LEVELS)]).first()
     distinct, mass = total[0] or 0, np.array([x or 0.0 for x in total[1:]])
     n_train = int(mass.sum())
-    counted = cut_lineage(with_answers(blocks, answers.select("block", "bucket", "answer")))
-
-    pairs = cut_lineage(pair_counts(counted, bits))
-    sums = pairs.agg(*[F.sum(F.get("sizes", F.lit(i))) for i in range(LEVELS)],
-                     F.transform(F.array(*[F.sum(F.get("seen", F.lit(i))) for i in range(LEVELS**2)]), lambda x: x)).first()
-    stored = np.array([x or 0 for x in sums[:LEVELS]], dtype=float)
-    seen = np.array([x or 0.0 for x in sums[LEVELS]]).reshape(LEVELS, LEVELS)
-    # The lowest level from which on all entries find room, at PROBES * 1.5 bits each.
-    entries = np.array([sum(stored[q] * (q - low + 1) for q in range(low, LEVELS)) for low in range(LEVELS)])
-    lowest = max(2, int(np.argmax(entries * PROBES * 1.5 <= filter_bits)))
-    size = int(min(filter_bits, max(64.0, entries[lowest] * PROBES * 1.5)) / 2**bits) // 8 * 8 + 8
-    left = np.clip(1 - seen[lowest:].sum(axis=0) / np.maximum(mass, 1), 0.01, 1)
+    counted = cut_lineage(with_answers(blocks, answers.select("block", "bucket", "answer")).withColumnRenamed("answer", "counts"))
+
+    lowest = lowest_stored_level(n_train, filter_bits)
+    pairs = cut_lineage(pair_counts(counted, bits, lowest))
+    sums = pairs.agg(*[F.sum(F.get(c, F.lit(i))) for c in ("sizes", "seen") for i in range(LEVELS)]).first()
+    stored, seen = np.array([x or 0 for x in sums], dtype=float).reshape(2, LEVELS)
+    entries = sum(stored[q] * (q - lowest + 1) for q in range(lowest, LEVELS))
+    size = int(max(64.0, entries * ENTRY_BITS) / 2**bits) // 8 * 8 + 8
+    left = np.clip(1 - seen / np.maximum(mass, 1), 0.01, 1)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -229,29 +244,33 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
                 bucket_filter(np.frombuffer(p, np.uint32), np.frombuffer(q, np.uint8), lowest, size)
                 for p, q in zip(batch["pairs"], batch["levels"])]})
 
-    # All filters together have at most filter_bits bits, so the driver can hold and send them.
+    # All filters together have about filter_bits bits at most, so the driver can hold and send them.
     filters = np.zeros((2**bits, size // 8), dtype=np.uint8)
-    for row in pairs.select("bucket", "pairs", "levels").mapInPandas(build, "bucket int, filter binary").toLocalIterator():
+    for row in pairs.where("pairs is not null").select("bucket", "pairs", "levels").mapInPandas(build, "bucket int, filter binary").toLocalIterator():
         filters[row.bucket] = np.frombuffer(row.filter, np.uint8)
     model = spark.sparkContext.broadcast(PairModel(filters.ravel(), bits, size, lowest, left))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield block_scores(Block(row), joined_answer(row.answer, np.int64), model.value, n_train, distinct)
+                yield block_scores(Block(row), joined_answer(row.counts, np.int64), joined_answer(row.answer, np.uint8),
+                                   model.value, n_train, distinct)
 
-    return counted.mapInPandas(
+    return with_answers(counted, pairs.select("block", "bucket", "answer")).mapInPandas(
         scored, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     ).select(F.when(F.col("id") != NO_KEY, F.col("id")).alias(key), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
              "base_score", "score")
 
 
-def block_scores(own: Block, counts: np.ndarray, model: PairModel, n_train: int, distinct: int) -> pd.DataFrame:
-    """Scores of one block's documents, from the exact counts of its words and the pair model."""
+def block_scores(own: Block, counts: np.ndarray, rare: np.ndarray, model: PairModel, n_train: int, distinct: int) -> pd.DataFrame:
+    """Scores of one block's documents, from the counts of its words, the levels of its rare pairs and the pair model."""
     count = counts[own.tokens]
     word = (count + 0.1) / (n_train + 0.1 * (distinct + 1))
     context = counts[own.before]
-    levels = model.levels(own.pairs(slice(None)))
+    pairs, where = np.unique(own.pairs(slice(None)), return_inverse=True)
+    levels = rare.astype(np.int64)
+    levels[rare == 0] = model.levels(pairs[rare == 0])
+    levels = levels[where]
     known = np.where((levels > 0) & (context > 0), np.minimum(count_of(levels) - DISCOUNT, context * 0.99), 0)
     likely = known / np.maximum(context, 1) + model.left[level(context)] * word
     starts = np.cumsum(own.sizes) - own.sizes
