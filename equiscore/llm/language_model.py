@@ -9,7 +9,7 @@ level of the context's count, over all pairs.
 All training documents are counted. The filter is sent to every task, so its size has a bound
 (``filter_bits``) and it holds the frequent pairs only. From which level on follows from the number of
 training words. Levels below that come from the buckets in which the pairs are counted, so every pair
-counts at any size of input. A pair that was never seen passes the filter in 5.6% of cases.
+counts at any size of input. A pair that was never seen passes the filter once in 1,000 times.
 
 Documents are packed into blocks of word numbers once; blocks ask buckets of words and of pairs for
 their counts.
@@ -35,8 +35,8 @@ from equiscore.session import cut_lineage
 
 END = np.uint64(0xA5A5A5A55A5A5A5B)
 DISCOUNT = 0.75
-# With so many probes and bits an entry, 5.6% of absent entries pass.
-PROBES, ENTRY_BITS = 4, 6
+# With so many probes and bits an entry, 0.07% of absent entries pass.
+PROBES, ENTRY_BITS = 10, 15
 LEVELS = 40
 BYTES_PER_BUCKET = 64_000_000
 BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, sizes array<bigint>, words binary, tokens binary"
