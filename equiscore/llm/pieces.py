@@ -2,16 +2,17 @@
 
 The vocabulary is a SentencePiece model of the merge (BPE) type. A word starts as characters. All
 neighbouring pairs that form a piece wait in the word's agenda, best score first. When a candidate
-comes up, a hash keyed by seed, variant, word and position decides whether it is skipped. With a
+comes up, a hash keyed by seed, document and occurrence decides whether it is skipped. With a
 dropout of 0 the result is the model's own segmentation; above that, words fall into more and
-smaller pieces, in ``variants`` different ways. A document's key chooses its variant, so a rerun
-gives the same pieces and a copy of a text under another key can read differently.
+smaller pieces, each occurrence in its own way. A rerun gives the same pieces, and a copy of a text
+under another key reads differently.
 
 Characters outside the vocabulary become byte pieces. So does a literal "▁", which the model
 uses for blanks; every text therefore decodes to itself.
 
-Each document is encoded whole, in the task that reads it, and nothing is shuffled. Words already
-segmented are remembered up to a fixed number, which changes speed only.
+Each document is encoded whole, in the task that reads it, and nothing is shuffled. What a word
+becomes when given candidates are skipped is remembered up to a fixed number of cases, which changes
+speed only.
 
 Defined results for odd input: a null text has null pieces and decodes to null; an empty text has
 no pieces; repeated rows are encoded alike; other columns are kept, and a column named like a
@@ -21,9 +22,9 @@ result is replaced by it; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from equiscore.llm.hashing import mixed
+
 BLANK = "▁"
 # A word with the blanks before it; line ends and literal blank marks stand alone.
 UNITS = re.compile(f" *[^ \n{BLANK}]+| +|\n|{BLANK}")
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_CASES = 1_000_000
+# A word of n characters has fewer than 3n candidates: up to this length, one bit each fits a 64-bit number.
+SHORT_WORD = 21
 TEXT_PER_BATCH = 1_000_000
 # So many words are segmented together; bounds memory for very long texts.
 WORDS_TOGETHER = 50_000
@@ -96,21 +101,20 @@ def load_pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def segment_words(pieces: Pieces, units: list[str], dropout: float, seed: int) -> list[bytes]:
-    """The piece ids of every word, as packed 32-bit numbers.
+def segment_words(pieces: Pieces, units: list[str], skips: Callable) -> tuple[list[bytes], np.ndarray]:
+    """The piece ids of every word, as packed 32-bit numbers, and how many candidates came up in it.
 
     All words are worked on together: in each turn every word takes the best candidate from its
-    agenda, the leftmost of equals, and merges or skips it. A skipped candidate comes back only
-    if a neighbour's merge makes a new pair there.
+    agenda, the leftmost of equals, and merges or skips it, as ``skips(words, turn)`` says. A skipped
+    candidate comes back only if a neighbour's merge makes a new pair there.
     """
     lengths = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
-    keys = np.fromiter((zlib.crc32(u.encode("utf-8", "surrogatepass"), seed) for u in units), dtype=np.uint64, count=len(units))
     symbol, word = pieces.symbols(units), np.repeat(np.arange(len(units)), lengths)
-    place = np.arange(len(symbol)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     rank = np.full(len(symbol), NONE)
     inner = np.flatnonzero(word[:-1] == word[1:])
     rank[inner] = pieces.ranks(symbol[inner], symbol[inner + 1])
     done_words, done_symbols = [], []
+    turns, turn = np.zeros(len(units), dtype=np.int64), 0
     while len(symbol):
         starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
         # Rank above, position below: the smallest is the best candidate, leftmost among equals.
@@ -118,7 +122,9 @@ def segment_words(pieces: Pieces, units: list[str], dropout: float, seed: int) -
         idle = np.repeat(best == NONE, np.diff(np.r_[starts, len(word)]))
         at = best[best < NONE] & ((1 << 40) - 1)
         piece = pieces.by_rank[rank[at]]
-        skipped = chance(keys[word[at]], piece, place[at]) < dropout
+        skipped = skips(word[at], turn)
+        turn += 1
+        turns[word[at]] = turn
         rank[at[skipped]] = NONE
         at, piece = at[~skipped], piece[~skipped]
         symbol[at] = piece
@@ -127,7 +133,7 @@ def segment_words(pieces: Pieces, units: list[str], dropout: float, seed: int) -
         keep = ~idle
         keep[at + 1] = False
         moved = np.cumsum(keep) - 1
-        symbol, word, place, rank = symbol[keep], word[keep], place[keep], rank[keep]
+        symbol, word, rank = symbol[keep], word[keep], rank[keep]
         at = moved[at]
         fresh = np.concatenate([at, at[at > 0] - 1])
         rank[fresh] = NONE
@@ -143,37 +149,90 @@ def segment_words(pieces: Pieces, units: list[str], dropout: float, seed: int) -
     for i in odd:
         start = int(ends[i - 1]) if i else 0
         found[i] = np.array(pieces.ids(symbols[start : int(ends[i])]), dtype=np.int32).tobytes()
-    return found
+    return found, turns
 
 
-def chance(key: np.ndarray, piece: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """A number from 0 to 1 for each candidate, hashed from the word's key, the piece and its place."""
-    with np.errstate(over="ignore"):
-        mixed = (key << np.uint64(32)) ^ (piece.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ place.astype(np.uint64)
-        for shift in (33, 29):
-            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(0xFF51AFD7ED558CCD)
-    return (mixed >> np.uint64(11)).astype(np.float64) / (1 << 53)
+def chance(key: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """A number from 0 to 1 for each 64-bit key and number."""
+    return (mixed(key + np.uint64(0x9E3779B97F4A7C15) * np.asarray(number + 1, dtype=np.uint64)) >> np.uint64(11)) / (1 << 53)
 
 
 class Encoder:
-    """Encodes and decodes whole texts."""
+    """Encodes and decodes whole texts.
+
+    A case is a word and the candidates skipped in it. Its number leads to its pieces, and to the cases
+    with one more candidate skipped.
+    """
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 1, variants: int = 4):
-        self.pieces, self.dropout = load_pieces(model), dropout
-        self.seeds = [zlib.crc32(b"%d:%d" % (seed, v)) for v in range(variants)]
-        self.known: list[dict[str, bytes]] = [{} for _ in self.seeds]
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 1):
+        self.pieces, self.dropout, self.seed = load_pieces(model), dropout, seed
+        self.forget()
+
+    def forget(self) -> None:
+        self.roots: dict[str, int] = {}
+        self.further: dict[int, int] = {}
+        self.words: list[str] = []
+        self.found: list[bytes] = []
+        self.skipped, self.turns = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def add_cases(self, words: list[str], skipped: np.ndarray) -> None:
+        """Segment words with the candidates skipped whose bits are set."""
+        counts = [self.turns]
+        for i in range(0, len(words), WORDS_TOGETHER):
+            bits = skipped[i : i + WORDS_TOGETHER]
+            found, turns = segment_words(
+                self.pieces, words[i : i + WORDS_TOGETHER], lambda w, turn: (bits[w] >> np.uint64(turn)) & np.uint64(1) == 1)
+            self.found += found
+            counts.append(turns)
+        self.words += words
+        self.skipped, self.turns = np.r_[self.skipped, skipped], np.concatenate(counts)
+
+    def segment_short(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+        """The pieces of each occurrence of a short word: draw the next skipped candidate until none is left."""
+        if len(self.found) > REMEMBERED_CASES:
+            self.forget()
+        new = list(dict.fromkeys(u for u in units if u not in self.roots))
+        self.roots.update(zip(new, range(len(self.found), len(self.found) + len(new))))
+        self.add_cases(new, np.zeros(len(new), np.uint64))
+        case = np.fromiter(map(self.roots.__getitem__, units), np.int64, len(units))
+        open_, at, draw = np.arange(len(units) if self.dropout > 0 else 0), np.full(len(units), -1), 0
+        while len(open_):
+            # The number of merges before the next skip is geometric, as each candidate is skipped by the same chance.
+            with np.errstate(divide="ignore"):
+                merges = np.log1p(-chance(keys[open_], draw)) / np.log1p(-self.dropout)
+            at[open_] += 1 + np.minimum(merges, 64).astype(np.int64)
+            open_ = open_[at[open_] < self.turns[case[open_]]]
+            steps, where = np.unique(case[open_] << 6 | at[open_], return_inverse=True)
+            fresh = np.array([x for x in steps.tolist() if x not in self.further], dtype=np.int64)
+            self.further.update(zip(fresh.tolist(), range(len(self.found), len(self.found) + len(fresh))))
+            self.add_cases([self.words[x] for x in (fresh >> 6).tolist()],
+                           self.skipped[fresh >> 6] | np.uint64(1) << (fresh & 63).astype(np.uint64))
+            case[open_] = np.fromiter(map(self.further.__getitem__, steps.tolist()), np.int64, len(steps))[where]
+            draw += 1
+        return list(map(self.found.__getitem__, case.tolist()))
+
+    def segment_long(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+        """The pieces of each occurrence of a long word; few of them recur in the same way."""
+        found: list[bytes] = []
+        for i in range(0, len(units), WORDS_TOGETHER):
+            own = keys[i : i + WORDS_TOGETHER]
+            found += segment_words(self.pieces, units[i : i + WORDS_TOGETHER], lambda w, turn: chance(own[w], turn) < self.dropout)[0]
+        return found
 
     def encode_all(self, texts: Iterable[str], keys: Iterable[str]) -> list[np.ndarray]:
-        """The piece ids of each text; its key chooses the variant. A blank is put before each text."""
-        rows = [(zlib.crc32(k.encode()) % len(self.seeds), UNITS.findall(" " + t) if t else []) for t, k in zip(texts, keys)]
-        for v, (seed, known) in enumerate(zip(self.seeds, self.known)):
-            if len(known) > REMEMBERED_WORDS // len(self.seeds):
-                known.clear()
-            new = list(set().union(*(units for w, units in rows if w == v)).difference(known))
-            for i in range(0, len(new), WORDS_TOGETHER):
-                part = new[i : i + WORDS_TOGETHER]
-                known.update(zip(part, segment_words(self.pieces, part, self.dropout, seed)))
-        return [np.frombuffer(b"".join(map(self.known[v].__getitem__, units)), dtype=np.int32) for v, units in rows]
+        """The piece ids of each text; its key and a word's place decide what is skipped. A blank is put before each text."""
+        rows = [UNITS.findall(" " + t) if t else [] for t in texts]
+        units, sizes = [u for row in rows for u in row], np.array([len(row) for row in rows], dtype=np.int64)
+        names = np.array([int.from_bytes(blake2b(b"%d:" % self.seed + k.encode(), digest_size=8).digest()) for k in keys], np.uint64)
+        ends = np.cumsum(sizes)
+        places = np.arange(len(units)) - np.repeat(ends - sizes, sizes)
+        own = mixed(np.repeat(names, sizes) + places.astype(np.uint64))
+        short = np.fromiter(map(len, units), np.int64, len(units)) <= SHORT_WORD
+        found = np.empty(len(units), dtype=object)
+        for chosen, segment in ((np.flatnonzero(short), self.segment_short), (np.flatnonzero(~short), self.segment_long)):
+            if len(chosen):
+                found[chosen] = segment([units[i] for i in chosen.tolist()], own[chosen])
+        return [np.frombuffer(b"".join(found[a:b]), dtype=np.int32) for a, b in zip((ends - sizes).tolist(), ends.tolist())]
 
     def encode(self, text: str, key: str = "") -> list[int]:
         return self.encode_all([text], [key])[0].tolist()
@@ -188,14 +247,14 @@ def read_model(docs: DataFrame, path: str) -> bytes:
 
 
 def encode_documents(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", dropout: float = 0.1,
-                     seed: int = 1, variants: int = 4) -> DataFrame:
+                     seed: int = 1) -> DataFrame:
     """Add pieces (array of ids), n_pieces and lossless (whether decoding gives the text back); drops the text."""
     model = docs.sparkSession.sparkContext.broadcast(read_model(docs, model_path))
     others = [c for c in docs.columns if c not in (text, "pieces", "n_pieces", "lossless")]
     rows = docs.select(*[F.col(f"`{c}`") for c in others], F.col(key).cast("string").alias("_key"), F.col(text).alias("_text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model.value, dropout, seed, variants)
+        encoder = Encoder(model.value, dropout, seed)
         for batch in batches:
             texts, keys = batch.column("_text").to_pylist(), batch.column("_key").to_pylist()
             start = 0
