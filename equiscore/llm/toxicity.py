@@ -5,8 +5,8 @@ transducers each read the symbols of a clause and add or scale weight; their com
 automaton that scores the clause in a single pass. "You are an idiot" weighs more than a lone
 "idiot", and "he said ... idiot" or "not an idiot" weigh less.
 
-Insult stems and their weights are learned from labelled documents: word beginnings that toxic
-texts hold and clean ones don't. At most ``max_labelled`` labelled rows are read for that, and
+Insult stems and their weights are learned from labelled documents: word beginnings, and whole words
+of up to three letters, that toxic texts hold and clean ones don't. At most ``max_labelled`` labelled rows are read for that, and
 the lexicon has at most ``max_stems`` entries, so it is small enough to send to every task. Each
 document is scored whole, in the task that reads it; nothing is shuffled.
 
@@ -37,6 +37,8 @@ REPORTS = {"said", "says", "wrote", "claimed", "quoted", "sagte", "schrieb", "be
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
 STEM_LENGTHS = (4, 5, 6, 7, 8)
+# Words of up to so many letters are learned whole.
+SHORT_WORD = 3
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = "oitynr"
 
 
@@ -79,11 +81,12 @@ class ClauseScorer:
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
         self.arcs: dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], float]] = {}
-        starts = "|".join(sorted(map(re.escape, [*shortest_stems(stems), *THREATS])))
-        self.trigger = re.compile(rf"(?<![^\W\d_])(?:{starts})")
+        starts = sorted(map(re.escape, [*shortest_stems(s for s in stems if len(s) > SHORT_WORD), *THREATS]))
+        whole = [rf"{re.escape(s)}(?![^\W\d_])" for s in sorted(stems) if len(s) <= SHORT_WORD]
+        self.trigger = re.compile(rf"(?<![^\W\d_])(?:{'|'.join([*starts, *whole])})")
 
     def symbol(self, word: str) -> tuple[str, float]:
-        weight = max((self.stems.get(word[:n], 0.0) for n in STEM_LENGTHS if n <= len(word)), default=0.0)
+        weight = max((self.stems.get(s, 0.0) for s in stems_of(word)), default=0.0)
         if weight:
             return INSULT, weight
         for symbol, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)):
@@ -113,6 +116,11 @@ class ClauseScorer:
         return total
 
 
+def stems_of(word: str) -> list[str]:
+    """What can be learned of a word: its beginnings, or a short word as a whole."""
+    return [word] if len(word) <= SHORT_WORD else [word[:n] for n in STEM_LENGTHS if n <= len(word)]
+
+
 def shortest_stems(stems: Iterable[str]) -> list[str]:
     """The stems that don't begin with another stem."""
     kept: list[str] = []
@@ -123,7 +131,7 @@ def shortest_stems(stems: Iterable[str]) -> list[str]:
 
 
 def learn_stems(texts: Iterable[str | None], toxic: Iterable[int], max_stems: int, least_gain: float = 9.0) -> dict[str, float]:
-    """Word beginnings of toxic texts with their log odds, where chance is an unlikely reason.
+    """Word beginnings and short words of toxic texts with their log odds, where chance is an unlikely reason.
 
     Equal texts count once. ``least_gain`` is the least log-likelihood gain over the base rate.
     A longer stem is kept only where no shorter stem covers it. Stems seen in few texts weigh less.
@@ -136,7 +144,7 @@ def learn_stems(texts: Iterable[str | None], toxic: Iterable[int], max_stems: in
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for text, label in rows.items():
         words = set(WORD.findall(text.lower()))
-        counts[label].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
+        counts[label].update({s for w in words for s in stems_of(w)})
     rate = positive / len(rows)
     found: dict[str, tuple[float, float]] = {}
     for stem, t in counts[1].items():
