@@ -15,11 +15,13 @@ from equiscore.llm.pieces import encode_documents
 from equiscore.llm.repeated_passages import without_repeats
 from equiscore.llm.secret_scan import KINDS, find_secrets, span_names
 from equiscore.llm.site_quality import score_quality
+from equiscore.llm.token_alignment import align_tokenizers
 from equiscore.llm.top_k import top_k
 from equiscore.llm.toxicity import score_toxicity
 from equiscore.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 
 
 def fold(parts: int) -> Column:
@@ -102,3 +104,10 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one that stays."""
     found = near_duplicates(read_table(spark, root, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and a digest of their groups."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = align_tokenizers(docs, tokenizer_path(BYTE_LEVEL_VOCABULARY), tokenizer_path())
+    return found.withColumn("groups_sha256", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")).drop("groups")
