@@ -171,12 +171,12 @@ def ids_digest(ends: DataFrame) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            starts = (batch["node"] != batch["node"].shift()).cumsum()
-            for _, part in batch.groupby(starts, sort=False):
-                ids = part["conv_id"].to_numpy()
-                cuts = range(0, len(ids), IDS_PER_RUN)
-                yield pd.DataFrame({"node": part["node"].iloc[0], "first": ids[::IDS_PER_RUN],
-                                    "run": [",".join(map(str, ids[i : i + IDS_PER_RUN].tolist())) for i in cuts]})
+            names, ids, rows, start = batch["node"].tolist(), batch["conv_id"].tolist(), [], 0
+            for stop in range(1, len(ids) + 1):
+                if stop == len(ids) or names[stop] != names[start] or stop - start == IDS_PER_RUN:
+                    rows.append((names[start], ids[start], ",".join(map(str, ids[start:stop]))))
+                    start = stop
+            yield pd.DataFrame(rows, columns=["node", "first", "run"])
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node, digest = None, None
