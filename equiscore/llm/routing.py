@@ -32,10 +32,10 @@ def bucket_bits(size: int, per_bucket: int) -> int:
     return max(0, (size // per_bucket).bit_length())
 
 
-def in_blocks(batch: pd.DataFrame, text: str) -> Iterator[pd.DataFrame]:
+def in_blocks(batch: pd.DataFrame, text: str, characters: int = BLOCK_CHARACTERS) -> Iterator[pd.DataFrame]:
     """Cut a batch of documents into consecutive blocks of bounded text; a longer text is a block of its own."""
     sizes = batch[text].str.len().fillna(0).to_numpy()
-    names = (np.cumsum(sizes) // BLOCK_CHARACTERS).astype(int)
+    names = (np.cumsum(sizes) // characters).astype(int)
     for _, rows in batch.groupby(names, sort=False):
         yield rows
 

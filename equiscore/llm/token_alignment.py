@@ -23,6 +23,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,8 @@ from equiscore.session import cut_lineage
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder's pattern engine gives up on longer runs of white space.
 LONG_BLANK = re.compile(r"\s{2000}")
+# Small enough for a block's arrays to stay in a processor's cache.
+BLOCK_CHARACTERS = 1_000_000
 ID = np.int64(2**32 - 1)
 BLOCKS = ("block bigint, ids array<bigint>, sizes_a array<bigint>, sizes_b array<bigint>, tokens_a binary, tokens_b binary, "
           "pairs array<bigint>, holders array<bigint>")
@@ -95,6 +98,11 @@ class PieceTokens:
         return np.array(self.model.encode(text), dtype=np.int64)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizers(byte_level: bytes, pieces: bytes) -> tuple[ByteLevelTokens, PieceTokens]:
+    return ByteLevelTokens(byte_level), PieceTokens(pieces)
+
+
 class Side:
     """The tokens of one tokenizer over the documents of a block, with the bytes where each starts and ends.
 
@@ -112,24 +120,36 @@ class Side:
 
 
 def cut_into_groups(a: Side, b: Side) -> np.ndarray:
-    """The bytes where a token of either side ends together with one of the other; sets the group of every token."""
+    """Set the group of every token: a group ends where a token of either side ends together with one of the other.
+
+    Returns the document of each group.
+    """
     left, right = a.frame("a"), b.frame("b")
-    overlaps = pd.concat([pd.merge_asof(x, y, on="start", by="document")[["a", "b"]] for x, y in ((left, right), (right, left))])
-    ends = np.unique(overlaps["a"].to_numpy()[(overlaps["a"] == overlaps["b"]).to_numpy()])
+    closed = np.zeros(int(a.ends[-1]) + 1 if len(a.ends) else 1, dtype=bool)
+    for one, other in ((left, right), (right, left)):
+        overlaps = pd.merge_asof(one, other, on="start", by="document")
+        closed[overlaps["a"].to_numpy()[(overlaps["a"] == overlaps["b"]).to_numpy()]] = True
     for side in (a, b):
-        side.group = np.searchsorted(ends, side.ends)
-    return ends
+        last = closed[side.ends]
+        side.group = np.cumsum(last) - last
+    return a.document[closed[a.ends]]
 
 
 def linked_ids(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(group, pair, links) for each pair of distinct ids in a group; a pair holds the A id above, the B id below."""
     (ids_a, n_a), (ids_b, n_b) = (np.unique(s.group << 32 | s.tokens, return_counts=True) for s in (a, b))
-    group = ids_a >> 32
-    first, last = (np.searchsorted(ids_b >> 32, group, side) for side in ("left", "right"))
-    own, other = np.repeat(np.arange(len(ids_a)), last - first), expanded(first, last - first)
+    group, others = ids_a >> 32, np.bincount(ids_b >> 32)
+    first, others = (np.cumsum(others) - others)[group], others[group]
+    own, other = np.repeat(np.arange(len(ids_a)), others), expanded(first, others)
     return group[own], (ids_a[own] & ID) << 32 | ids_b[other] & ID, n_a[own] * n_b[other]
 
 
+def documents_with(pair: np.ndarray, document: np.ndarray, pairs: int) -> np.ndarray:
+    """How many documents each pair, given by its number, occurs in."""
+    both = np.sort(pair << 32 | document)
+    return np.bincount(both[np.r_[True, both[1:] != both[:-1]][: len(both)]] >> 32, minlength=pairs)
+
+
 def group_texts(a: Side, b: Side, names: np.ndarray, documents: int) -> list[str]:
     """Each document's groups as text, "a1,a2|b1;a3|b2,b3": decimal ids, A before B.
 
@@ -156,23 +176,21 @@ def packed_blocks(docs: DataFrame, files: object) -> DataFrame:
         return sides
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        a, b = ByteLevelTokens(files.value[0]), PieceTokens(files.value[1])
+        a, b = load_tokenizers(*files.value)
         lengths = [np.array([len(c) for c in s.content]) for s in (a, b)]
         kinds = [np.min_scalar_type(len(x)) for x in lengths]
         for batch in batches:
-            for rows in in_blocks(batch, "body"):
+            for rows in in_blocks(batch, "body", BLOCK_CHARACTERS):
                 tokens = list(zip(*[both(t, a, b) if t else (np.empty(0, np.int64),) * 2 for t in rows["body"]]))
                 sizes = [np.array([len(t) for t in side]) for side in tokens]
                 one, two = (Side(np.concatenate(t), n, own) for t, n, own in zip(tokens, sizes, lengths))
-                ends = cut_into_groups(one, two)
+                of_group = cut_into_groups(one, two)
                 group, pair, _ = linked_ids(one, two)
-                document = one.document[np.searchsorted(one.ends, ends)][group]
                 pairs, where = np.unique(pair, return_inverse=True)
-                holders = np.bincount(np.unique(where << 32 | document) >> 32, minlength=len(pairs))
                 yield pd.DataFrame({
                     "block": [new_block_name()], "ids": [rows["id"].to_numpy()], "sizes_a": [sizes[0]], "sizes_b": [sizes[1]],
                     **{f"tokens_{n}": [zlib.compress(s.tokens.astype(k).tobytes(), 1)] for n, s, k in (("a", one, kinds[0]), ("b", two, kinds[1]))},
-                    "pairs": [pairs], "holders": [holders]})
+                    "pairs": [pairs], "holders": [documents_with(where, of_group[group], len(pairs))]})
 
     return docs.mapInPandas(packed, BLOCKS)
 
@@ -200,7 +218,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, key
     ).select("block", F.col("found.n").alias("n"), F.col("found.best").alias("best"))
 
     def aligned(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lengths = [np.array([len(c) for c in s.content]) for s in (ByteLevelTokens(files.value[0]), PieceTokens(files.value[1]))]
+        lengths = [np.array([len(c) for c in s.content]) for s in load_tokenizers(*files.value)]
         names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, lengths)))], dtype=object)
         for batch in batches:
             for row in batch.itertuples():
@@ -209,9 +227,8 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, key
                 yield summary(row, one, two, names)
 
     def summary(row, one: Side, two: Side, names: np.ndarray) -> pd.DataFrame:
-        ends, n = cut_into_groups(one, two), len(row.ids)
+        of_group, n = cut_into_groups(one, two), len(row.ids)
         group, pair, links = linked_ids(one, two)
-        of_group = one.document[np.searchsorted(one.ends, ends)]
         at = np.searchsorted(np.asarray(row.pairs), pair)
 
         def total(weights: np.ndarray) -> np.ndarray:
