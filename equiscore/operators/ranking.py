@@ -154,3 +154,31 @@ def rank_changes(ranked: DataFrame) -> DataFrame:
         F.lag("year").over(by_key).alias("previous_year"),
         F.lag("rank").over(by_key).alias("previous_rank"),
     ).withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
+
+
+def regional_summary(index: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per region and year: countries, scored ones, and the mean, least and greatest index.
+
+    ``index`` has one row per country and year. Countries without a region form a group of their own.
+    """
+    countries = country_areas(areas).select("area_code", "region_name")
+    sizes = countries.groupBy(F.col("region_name").alias("__region")).agg(F.count(F.lit(1)).alias("n_countries"))
+    scored = index.join(countries, index["country_iso3"] == countries["area_code"]).groupBy("region_name", "year").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg("inequity_index").alias("mean_index"),
+        F.min("inequity_index").alias("min_index"), F.max("inequity_index").alias("max_index"))
+    return scored.join(sizes, F.col("region_name").eqNullSafe(F.col("__region"))).select(
+        "region_name", "year", "n_countries", "n_scored", "mean_index", "min_index", "max_index")
+
+
+def compared_indexes(old: DataFrame, new: DataFrame, areas: DataFrame) -> DataFrame:
+    """Score and rank of every country and year in two indexes keyed by code and year; NULL where one has no score.
+
+    Scores that are equal after rounding to nine decimals share a rank.
+    """
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc(F.round("inequity_index", 9))))
+    old, new = (
+        index.select("country_iso3", "year", F.col("inequity_index").alias(f"{name}_index"), rank.alias(f"{name}_rank"))
+        for name, index in (("old", old), ("new", new)))
+    names = areas.select(F.col("area_code").alias("country_iso3"), F.col("short_name").alias("country_name"))
+    return old.join(new, ["country_iso3", "year"], "full").join(names, "country_iso3").select(
+        "country_iso3", "country_name", "year", "old_index", "new_index", "old_rank", "new_rank")

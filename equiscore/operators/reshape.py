@@ -86,17 +86,21 @@ def _catalog_units(catalog: DataFrame, key: str) -> DataFrame:
     return catalog.select(F.col("indicator_id").alias(key), F.col("unit").alias("__catalog_unit"))
 
 
-def tidy_portal_wide(portal_wide: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Portal layout rows as observations; the code comes from the name, not the M49 code."""
+def tidy_portal_wide(portal_wide: DataFrame, aliases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Portal layout rows as observations; the code comes from the name, not the M49 code.
+
+    ``keep`` names columns of the raw lines carried in front of the observation columns.
+    """
     lines = resolve_names(
-        portal_wide.select("source_file", "GeoAreaName", "Units", *year_columns(portal_wide)),
+        portal_wide.select("source_file", "GeoAreaName", "Units", *keep, *year_columns(portal_wide)),
         aliases,
         "GeoAreaName",
         "__code",
     )
-    long = melt_years(lines, ["source_file", "GeoAreaName", "Units", "__code"], year_columns(portal_wide))
+    long = melt_years(lines, ["source_file", "GeoAreaName", "Units", "__code", *keep], year_columns(portal_wide))
     return conform(
         long,
+        keep=keep,
         country_iso3=F.col("__code"),
         country_name=F.col("GeoAreaName"),
         year=F.col("year"),
@@ -127,13 +131,17 @@ def tidy_bulk_wide(bulk_wide: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def tidy_long(long_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Long layout rows as observations: codes as given, no name lookup, whole years only."""
+def tidy_long(long_rows: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long layout rows as observations: codes as given, no name lookup, whole years only.
+
+    ``keep`` names columns of the raw lines carried in front of the observation columns.
+    """
     rows = long_rows.select(
-        "LOCATION_NAME", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", file_stem("source_file").alias("__stem")
+        "LOCATION_NAME", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", *keep, file_stem("source_file").alias("__stem")
     ).join(_catalog_units(catalog, "__stem"), "__stem", "left")
     return conform(
         rows,
+        keep=keep,
         country_iso3=F.col("REF_AREA"),
         country_name=F.col("LOCATION_NAME"),
         year=parse_whole_year("TIME_PERIOD"),

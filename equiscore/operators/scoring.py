@@ -6,8 +6,8 @@ Plan shape (one lazy plan, one scan of the panel):
    finite value, or its parity score.
 2. ``bucket_means``: count, sum, least and greatest ``x`` per (key, indicator), with
    map-side partial aggregation, so a country holding a large share of the rows sends one
-   row per task to the shuffle. The per-indicator statistics are a window over these
-   aggregated rows, and min-max scaling, being affine, turns each group's sums into the
+   row per task to the shuffle. The per-indicator statistics are aggregated from these
+   rows and broadcast back to them, and min-max scaling, being affine, turns each group's sums into the
    sum of its scaled values.
 3. ``composite_index``: a second, small aggregation per key computes the coverage gate
    and the weighted mean together.
@@ -18,7 +18,7 @@ year range is applied after scaling, so minimum and maximum pool every year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscore.functions import finite_or_null, parity_score
@@ -306,3 +306,33 @@ def gate_sensitivity(
         F.sum(F.coalesce("keys", F.lit(0))).over(from_top).cast("bigint").alias("n_country_years"),
         F.sum(F.coalesce("codes", F.lit(0))).over(from_top).cast("bigint").alias("n_countries"),
     )
+
+
+def rank_robustness(
+    observations: DataFrame,
+    catalog: DataFrame,
+    areas: DataFrame | None = None,
+    years: tuple[int, int] | None = DEFAULT_YEARS,
+    min_buckets: int = DEFAULT_MIN_BUCKETS,
+) -> DataFrame:
+    """Each scored key's rank within its year, and its best and worst rank when one bucket at a time is left out.
+
+    All scorings come from one aggregation of the bucket means: a key gives one score per bucket of the catalog,
+    over its other buckets, beside the full score. Scores are compared after rounding to nine decimals.
+    """
+    if min_buckets < 2:
+        raise ValueError("a key needs a second bucket to be scored without one")
+    means = bucket_means(scoring_rows(observations, catalog, areas), years)
+    buckets = [r[0] for r in bucketed_catalog(catalog).select("bucket").distinct().orderBy("bucket").collect()]
+
+    def score(kept: Column) -> Column:
+        weight = F.when(kept, F.col("weight"))
+        return F.round(F.try_divide(F.sum(F.col("bucket_score") * weight), F.sum(weight)), 9)
+
+    scorings = F.array(score(F.lit(True)), *[score(F.col("bucket") != b) for b in buckets])
+    scored = means.groupBy(*INDEX_KEY).agg(F.count(F.lit(1)).alias("n"), scorings.alias("scores")).where(F.col("n") >= min_buckets)
+    each = scored.select(*INDEX_KEY, F.posexplode("scores").alias("left_out", "score"))
+    rank = F.rank().over(Window.partitionBy("year", "left_out").orderBy(F.desc("score")))
+    return each.withColumn("rank", rank).groupBy(*INDEX_KEY).agg(
+        F.min(F.when(F.col("left_out") == 0, F.col("rank"))).alias("full_rank"),
+        F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"))

@@ -13,6 +13,10 @@ Run from the command line::
     python -m equiscore.plans.jobs end_to_end_index INPUT OUTPUT
     python -m equiscore.plans.jobs score_index INPUT OUTPUT
     python -m equiscore.plans.jobs publish_stored_index INPUT OUTPUT [--index TABLE]
+    python -m equiscore.plans.jobs compare_panels INPUT OUTPUT
+    python -m equiscore.plans.jobs merge_delivery PANEL OUTPUT --delivery TABLE
+    python -m equiscore.plans.jobs preview_delivery INPUT OUTPUT --delivery TABLE [--panel TABLE]
+    python -m equiscore.plans.jobs panel_as_of INPUT OUTPUT [--as-of TIMESTAMP]
 """
 
 from __future__ import annotations
@@ -30,10 +34,13 @@ from equiscore.operators import scoring as S
 from equiscore.operators.areas import keep_countries
 from equiscore.operators.catalog import catalog_ids
 from equiscore.operators.coverage import coverage_matrix
+from equiscore.operators.deliveries import (
+    delivered_rows, difference_by_indicator, lacking_rows, merge_delivery, newest_figures, of_indicators_in,
+)
 from equiscore.operators.layouts import header_problem, layout_roles, tidy_landed_records
 from equiscore.operators.reshape import harmonize_layouts
 from equiscore.sources import landed as L
-from equiscore.sources.sinks import read_csv, read_observations, write_csv, write_observations
+from equiscore.sources.sinks import read_csv, read_observations, update_observations, write_csv, write_observations
 from equiscore.tables import read_table
 
 INDEX_CSV_SCHEMA = "ISO3 STRING, Country STRING, Year INT, InequityIndex DOUBLE"
@@ -47,10 +54,13 @@ def _out(output: str, name: str) -> str:
     return f"{output.rstrip('/')}/{name}"
 
 
-def harmonize_landed(landed: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Observations of every readable archive and every chosen UNESCO file, as one panel."""
+def harmonize_landed(landed: DataFrame, aliases: DataFrame, catalog: DataFrame, keep_file_id: bool = False) -> DataFrame:
+    """Observations of every readable archive and every chosen UNESCO file, as one panel.
+
+    ``keep_file_id`` puts the id of the file that each row came from in front.
+    """
     records = L.landed_records(L.chosen_landed_files(landed), ["csv", "xlsx", "zip"])
-    return tidy_landed_records(records, aliases, catalog)
+    return tidy_landed_records(records, aliases, catalog, keep_file_id)
 
 
 def harmonize_layout_tables_job(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -190,6 +200,63 @@ def publish_stored_index_job(spark: SparkSession, source: str, output: str, inde
     return rows
 
 
+def merge_delivery_job(spark: SparkSession, panel: str, output: str, delivery: str) -> DataFrame:
+    """Update a stored panel, partitioned by indicator, with the observations stored at ``delivery``.
+
+    With ``output`` equal to ``panel`` only partitions of delivered indicators are replaced, and a run that was
+    stopped can be repeated. Elsewhere the whole merged panel is written. Returns the merged panel.
+    """
+    rows = read_observations(spark, delivery)
+    if output.rstrip("/") == panel.rstrip("/"):
+        update_observations(spark, panel, lambda old: merge_delivery(of_indicators_in(old, delivered_rows(rows)), rows))
+    else:
+        merged = merge_delivery(read_observations(spark, panel), rows)
+        merged.hint("rebalance", "indicator_id").write.mode("overwrite").partitionBy("indicator_id").parquet(output)
+    return read_observations(spark, output)
+
+
+def preview_delivery_job(spark: SparkSession, source: str, output: str, delivery: str, panel: str | None = None) -> DataFrame:
+    """Score the panel with and without a delivery, and write both scores and ranks as ``delivery_impact``.
+
+    The panel is the table ``observations`` of ``source`` unless ``panel`` names another; it stays as it is.
+    """
+    old = read_observations(spark, panel) if panel else read_table(spark, source, "observations")
+    catalog, areas = read_table(spark, source, "indicator_catalog"), read_table(spark, source, "geo_areas")
+    impact = R.compared_indexes(*[S.composite_index(rows, catalog, areas, canonical_names=True) for rows in (
+        old, merge_delivery(old, read_observations(spark, delivery)))], areas)
+    impact.write.mode("overwrite").parquet(_out(output, "delivery_impact"))
+    return spark.read.parquet(_out(output, "delivery_impact"))
+
+
+def compare_panels_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Compare the harmonized layout tables with the panel; write the rows that either lacks as ``lacking_rows``.
+
+    Returns one row per indicator with the number of rows on each side and of those only there.
+    """
+    harmonized = harmonize_layouts(*[read_table(spark, source, name) for name in (
+        "portal_wide", "bulk_wide", "long_rows", "area_aliases", "indicator_catalog")])
+    sides = (harmonized, read_table(spark, source, "observations"))
+    names = ("harmonized", "panel")
+    lacking_rows(*sides, names).write.mode("overwrite").parquet(_out(output, "lacking_rows"))
+    return difference_by_indicator(*sides, spark.read.parquet(_out(output, "lacking_rows")), names)
+
+
+def panel_as_of_job(spark: SparkSession, source: str, output: str, as_of: str | None = None) -> DataFrame:
+    """The panel from the files landed by ``as_of`` (default: all), each figure from the newest file that has it.
+
+    Writes ``observations`` partitioned by indicator, replaced in full, and ``file_status`` with the status of
+    every file landed by then. An unreadable file is reported there and gives no rows.
+    """
+    landed = read_table(spark, source, "landed_files")
+    if as_of is not None:
+        landed = landed.where(F.col("landed_at") <= F.lit(as_of).cast(landed.schema["landed_at"].dataType))
+    L.validate_landed_files(landed).write.mode("overwrite").parquet(_out(output, "file_status"))
+    rows = harmonize_landed(landed, read_table(spark, source, "area_aliases"), read_table(spark, source, "indicator_catalog"), True)
+    newest = newest_figures(rows, landed)
+    newest.hint("rebalance", "indicator_id").write.mode("overwrite").partitionBy("indicator_id").parquet(_out(output, "observations"))
+    return read_observations(spark, _out(output, "observations"))
+
+
 JOBS = {
     "harmonize_layout_tables": harmonize_layout_tables_job,
     "harmonize_landed_files": harmonize_landed_files_job,
@@ -198,20 +265,34 @@ JOBS = {
     "end_to_end_index": end_to_end_index_job,
     "score_index": score_index_job,
     "publish_stored_index": publish_stored_index_job,
+    "compare_panels": compare_panels_job,
+    "merge_delivery": merge_delivery_job,
+    "preview_delivery": preview_delivery_job,
+    "panel_as_of": panel_as_of_job,
+}
+# Options that a job takes beside its input and output.
+OPTIONS = {
+    "publish_stored_index": ["index"], "merge_delivery": ["delivery"], "preview_delivery": ["delivery", "panel"], "panel_as_of": ["as_of"],
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one batch job of the equity-index pipeline.")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("source", help="folder with one Parquet dataset per input table")
-    parser.add_argument("output", help="folder that receives the job's tables")
+    parser.add_argument("source", help="folder with one Parquet dataset per input table; merge_delivery: the stored panel")
+    parser.add_argument("output", help="folder that receives the job's tables; merge_delivery: the merged panel")
     parser.add_argument("--index", help="stored index table that publish_stored_index reads")
+    parser.add_argument("--delivery", help="stored observations of a delivery")
+    parser.add_argument("--panel", help="stored panel, if it isn't the input folder's table observations")
+    parser.add_argument("--as-of", help="moment up to which landed files count, such as '2025-06-30 12:00:00'")
     args = parser.parse_args(argv)
-    if args.index and args.job != "publish_stored_index":
-        parser.error("--index is for publish_stored_index")
+    options = {name: value for name in ("index", "delivery", "panel", "as_of") if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - OPTIONS.get(args.job, []):
+        parser.error(f"{args.job} takes no --{sorted(unknown)[0].replace('_', '-')}")
+    if args.job in ("merge_delivery", "preview_delivery") and not args.delivery:
+        parser.error(f"{args.job} needs --delivery")
     spark = SparkSession.builder.appName(f"equiscore-{args.job}").getOrCreate()
-    report = JOBS[args.job](spark, args.source, args.output, **({"index": args.index} if args.index else {}))
+    report = JOBS[args.job](spark, args.source, args.output, **options)
     for row in report.toLocalIterator():
         print(json.dumps(row.asDict(), default=str))
 

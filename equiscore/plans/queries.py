@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from equiscore.operators import areas as A
 from equiscore.operators import catalog as C
 from equiscore.operators import coverage as V
+from equiscore.operators import deliveries as D
 from equiscore.operators import exports as X
 from equiscore.operators import quality as Q
 from equiscore.operators import ranking as R
@@ -20,6 +21,7 @@ from equiscore.operators import reshape as H
 from equiscore.operators import layouts as Y
 from equiscore.operators import patterns as P
 from equiscore.operators import scoring as S
+from equiscore.operators import series as T
 from equiscore.plans import jobs as J
 from equiscore.session import fresh_folder
 from equiscore.sources import landed as L
@@ -399,3 +401,42 @@ def index_sensitivity_to_gate(spark: SparkSession, root: str) -> DataFrame:
     """How many country-years and countries each bucket minimum would score."""
     t = Tables(spark, root)
     return S.gate_sensitivity(t.observations, t.indicator_catalog, t.geo_areas)
+
+
+def index_rank_robustness(spark: SparkSession, root: str) -> DataFrame:
+    """Each country-year's rank, and its best and worst when one bucket at a time is left out."""
+    t = Tables(spark, root)
+    return S.rank_robustness(t.observations, t.indicator_catalog, t.geo_areas)
+
+
+def regional_index_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, spread and coverage of the index per world region and year."""
+    return R.regional_summary(composite_index_canonical_names(spark, root), Tables(spark, root).geo_areas)
+
+
+def fill_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's index indicators from 2015 to 2024, years without a report filled in between."""
+    t = Tables(spark, root)
+    return T.fill_reporting_gaps(t.observations, t.indicator_catalog, t.geo_areas)
+
+
+def gender_parity_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Female-to-male ratio of each percent indicator per country and year."""
+    t = Tables(spark, root)
+    return T.gender_parity(t.portal_wide, t.long_rows, t.area_aliases, t.indicator_catalog, t.geo_areas)
+
+
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each figure that changed from one landed file to the next."""
+    t = Tables(spark, root)
+    return D.observation_revisions(J.harmonize_landed(t.landed_files, t.area_aliases, t.indicator_catalog, True), t.landed_files)
+
+
+def harmonize_vs_panel_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per indicator, how many rows the harmonized layout tables and the panel lack of each other."""
+    return J.compare_panels_job(spark, root, fresh_folder(spark, "compare-panels"))
+
+
+def panel_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The panel from all files landed so far, each figure from the newest one that has it."""
+    return J.panel_as_of_job(spark, root, fresh_folder(spark, "panel-as-of"))

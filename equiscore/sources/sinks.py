@@ -15,7 +15,9 @@ size instead of one small file per task.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def _run_started(spark: SparkSession, table: str) -> object:
     return spark.read.parquet(marker).agg(F.min("_metadata.file_modification_time")).first()[0]
 
 
+def overwrite_partitions(df: DataFrame, table: str, *partitions: str) -> None:
+    """Write ``df`` into a partitioned table, replacing exactly the partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table)
+
+
 def write_observations(df: DataFrame, table: str) -> DataFrame:
     """Write observations partitioned by indicator, replacing only the partitions produced.
 
@@ -39,18 +46,7 @@ def write_observations(df: DataFrame, table: str) -> DataFrame:
     """
     spark = df.sparkSession
     started = _run_started(spark, table)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.select(*OBSERVATION_COLUMNS)
-            .hint("rebalance", PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(table)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(df.select(*OBSERVATION_COLUMNS).hint("rebalance", PARTITION_COLUMN), table, PARTITION_COLUMN)
     return (
         read_observations(spark, table)
         .where(F.col("_metadata.file_modification_time") >= F.lit(started))
@@ -65,6 +61,35 @@ def read_observations(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table).select(*OBSERVATION_COLUMNS)
 
 
+def _is_ready(spark: SparkSession, mark: str) -> bool:
+    try:
+        return spark.read.schema("id BIGINT").parquet(mark).count() > 0
+    except AnalysisException:  # nothing was ever written there
+        return False
+
+
+def update_observations(spark: SparkSession, table: str, changed: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace partitions of a stored panel by rows worked out from the panel itself.
+
+    ``changed`` gets the panel and returns all rows of the partitions to replace; the others keep their files.
+    The rows are staged beside the table (``<table>_update``) and marked as ready before they are published. Publishing
+    replaces a partition's files, so the old rows are gone by then. A run that was stopped there is finished first,
+    from its staged rows. So ``changed`` always sees either the old or the new panel, never a half of each.
+    """
+    staged, ready = f"{table.rstrip('/')}_update/staged", f"{table.rstrip('/')}_update/ready"
+
+    def publish() -> None:
+        overwrite_partitions(read_observations(spark, staged), table, PARTITION_COLUMN)
+        spark.range(0).write.mode("overwrite").parquet(ready)
+
+    if _is_ready(spark, ready):
+        publish()
+    rows = changed(read_observations(spark, table)).select(*OBSERVATION_COLUMNS)
+    rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staged)
+    spark.range(1).write.mode("overwrite").parquet(ready)
+    publish()
+
+
 def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
     """Replace ``path`` with a headed UTF-8 CSV table.
 

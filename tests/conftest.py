@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from equiscore.session import local_session
 
-
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; given by TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
+from compare import data_root
 
 
 @pytest.fixture(scope="session")

@@ -6,9 +6,13 @@ import io
 import zipfile
 
 from equiscore.operators.scoring import bucket_means
+from equiscore.plans.jobs import harmonize_landed
 from equiscore.sources.files import decode_archive, decode_csv, decode_workbook
+from equiscore.sources.landed import validate_landed_files
 from equiscore.sources.sinks import read_csv, write_csv
 
+from landed_samples import LANDED, dimension_frames, landed_frame
+
 
 def archive(members: dict[str, str]) -> bytes:
     out = io.BytesIO()
@@ -38,6 +42,25 @@ def test_damaged_archives_give_nothing():
     assert decode_workbook(bytes(whole[:1000])) is None
 
 
+def test_workbooks_with_broken_parts_are_reported_and_others_read(spark):
+    # Both workbooks and the archive are damaged on purpose.
+    sheet = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData><row r="1"><c r="A1" t="s"><v>{}</v></c></row></sheetData></worksheet>'
+    broken = archive({"xl/worksheets/sheet1.xml": sheet.format("first")})
+    encoded = archive({"xl/worksheets/sheet1.xml": '<?xml version="1.0" encoding="no-such-code"?>' + sheet.format("0")})
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_LZMA) as z:
+        z.writestr("API_x.csv", "".join(f"{i},{i * i}\n" for i in range(5000)))
+    squeezed = bytearray(out.getvalue())
+    squeezed[60:400] = b"\xff" * 340
+    rows = [(1, "raw/unesco/a/x.xlsx", broken), (2, "raw/unesco/a/y.xlsx", encoded), (3, "raw/wb/a/wb_x.zip", bytes(squeezed)), *LANDED[2:4]]
+    # Ids 3 and 4 of the good files stay.
+    landed = landed_frame(spark, [(i + 10 if i < 3 or p.endswith("zip") else i, p, c) for i, p, c in rows])
+    status = {r.file_id: r.status for r in validate_landed_files(landed).collect()}
+    assert status == {11: "unreadable", 12: "unreadable", 13: "no_data_member", 3: "ok", 4: "ok"}
+    panel = harmonize_landed(landed, *dimension_frames(spark))
+    assert {r.indicator_id for r in panel.collect()} == {"SDG_4.c.1_prim", "SDG_4.a.1_elec"}
+
+
 def test_names_keep_their_outer_blanks_in_csv(spark, tmp_path):
     rows = [("A", " Norland "), ("B", 'Isle, "Old" '), ("C", "x")]
     write_csv(spark.createDataFrame(rows, "code string, name string"), str(tmp_path / "t"))

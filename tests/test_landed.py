@@ -8,6 +8,7 @@ from equiscore.operators.layouts import detect_file_layouts
 from equiscore.plans.jobs import harmonize_landed
 from equiscore.sources import landed as L
 
+from compare import data_root
 from landed_samples import LANDED, dimension_frames, landed_frame
 
 
@@ -182,8 +183,6 @@ def test_real_archives_match_duckdb(spark, tmp_path):
 
     import duckdb
 
-    from conftest import data_root
-
     root = str(data_root() / "sf0.1")
     landed = spark.read.parquet(f"{root}/landed_files.parquet")
     ours = L.read_bulk_archives(landed)
@@ -227,8 +226,6 @@ def test_real_workbooks_match_sheet_xml(spark):
 
     import duckdb
 
-    from conftest import data_root
-
     root = str(data_root() / "sf0.1")
     ours = L.read_workbook_files(spark.read.parquet(f"{root}/landed_files.parquet"))
     files = duckdb.connect().execute(
