@@ -1,20 +1,18 @@
 """Continuous harmonization of landed files with Structured Streaming.
 
 Landed-file rows (``file_id, path, landed_at, size_bytes, content``) arrive as Parquet files
-in a landing folder; a file stream source reads them in arrival order. Each micro-batch:
+in a landing folder; a file stream source reads them in arrival order. The published ``observations`` are
+partitioned by indicator and by delivery: the place in a delivery folder that one file fills, such as a UNESCO
+folder's file for one indicator. Each micro-batch:
 
 1. records the batch's files (no content) in ``_state/listing`` and its unreadable files in
    ``_state/quarantine``;
-2. decodes and reshapes every readable file of the batch into ``_state/staged``, partitioned
-   by indicator, keeping ``file_id``, so a later change of choice needs no second decode;
-3. recomputes the choice of source file per folder and stem over every file seen so far
-   (a workbook that lands after its CSV replaces it) and rewrites the published
-   ``observations`` partitions of the indicators the batch touches from the staged rows of
-   the chosen files.
-
-All state writes are keyed by batch id and overwrite, and the published partitions are
-recomputed from state, so a batch replayed after a restart gives the same tables. Progress
-lives in the checkpoint folder; a restart neither loses nor repeats a file.
+2. chooses again, in the folders of the batch only, the file that fills each place, over all files
+   seen so far (a workbook that lands after its CSV replaces it, a CSV after its workbook changes nothing);
+3. decodes the chosen files of the batch and replaces their partitions. All other files stay as they are.
+
+All writes are keyed by batch id or delivery and overwrite, so a batch replayed after a restart gives the
+same tables. Progress lives in the checkpoint folder; a restart neither loses nor repeats a file.
 """
 
 from __future__ import annotations
@@ -26,11 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equiscore.operators.layouts import tidy_landed_records
 from equiscore.sources import landed as L
-from equiscore.sources.sinks import PARTITION_COLUMN, read_observations
+from equiscore.sources.sinks import PARTITION_COLUMN, overwrite_partitions, read_observations
 from equiscore.tables import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 LANDED_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP_NTZ, size_bytes BIGINT, content BINARY"
 READABLE = ["csv", "xlsx", "zip"]
+# Partition column beside the indicator: a digest of the place that a file fills.
+DELIVERY = "delivery"
 
 
 class LandedHarmonizer:
@@ -44,80 +44,48 @@ class LandedHarmonizer:
     def _path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
-    @property
-    def observations_path(self) -> str:
-        return self._path("observations")
-
-    def _overwrite_partitions(self, df: DataFrame, path: str, *partitions: str) -> None:
-        spark = df.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    def _clear_partition(self, spark: SparkSession, indicator: str) -> None:
-        """Replace a published indicator partition that no longer has rows by an empty one."""
-        jvm = spark._jvm
-        escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-        target = f"{self.observations_path}/{PARTITION_COLUMN}={escape(indicator)}"
-        path = jvm.org.apache.hadoop.fs.Path(target)
-        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-            return
-        schema = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name != PARTITION_COLUMN])
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+    def _clear(self, spark: SparkSession, indicator: str, delivery: str) -> None:
+        """Empty a partition whose new file has no rows; it can't replace what it doesn't write."""
+        escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        target = f"{self._path('observations')}/{PARTITION_COLUMN}={escape(indicator)}/{DELIVERY}={delivery}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(target)
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            schema = T.StructType([f for f in OBSERVATION_SCHEMA.fields if f.name != PARTITION_COLUMN])
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         files = batch.persist()
         try:
-            self._process(spark, files, batch_id)
+            self._process(batch.sparkSession, files, batch_id)
         finally:
             files.unpersist()
 
     def _process(self, spark: SparkSession, files: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        listing = L.landed_listing(files).select("*", tag)
-        self._overwrite_partitions(listing, self._path("_state/listing"), "batch_id")
+        listing = L.landed_listing(files)
+        overwrite_partitions(listing.select("*", tag), self._path("_state/listing"), "batch_id")
         status = L.validate_landed_files(files).where(F.col("status") != "ok").select("*", tag)
-        self._overwrite_partitions(status, self._path("_state/quarantine"), "batch_id")
-
-        records = L.landed_records(files, READABLE)
-        staged = tidy_landed_records(records, self.aliases, self.catalog, keep_file_id=True).select("*", tag)
-        self._overwrite_partitions(staged, self._path("_state/staged"), PARTITION_COLUMN, "batch_id")
-
-        all_listing = spark.read.parquet(self._path("_state/listing"))
-        touched_stems = (
-            L.landed_listing(files)
-            .where(F.col("path").startswith(L.UNESCO_PREFIX) & F.col("suffix").isin("csv", "xlsx"))
-            .select(F.col("stem").alias(PARTITION_COLUMN))
-        )
-        # With only unreadable files so far there is no staged row to take a schema from.
-        staged_all = spark.read.schema(staged.schema).parquet(self._path("_state/staged"))
-        touched = (
-            staged_all.where(F.col("batch_id") == batch_id).select(PARTITION_COLUMN).unionByName(touched_stems)
-        ).distinct()
-        touched_ids = sorted(r[0] for r in touched.collect() if r[0] is not None)
-        if not touched_ids:
-            return
-
-        chosen = L.select_source_files(all_listing).select("file_id").unionByName(
-            all_listing.where(F.col("suffix") == "zip").select("file_id")
-        )
-        current = (
-            staged_all.where(F.col(PARTITION_COLUMN).isin(touched_ids))
-            .join(chosen, "file_id", "left_semi")
-            .select(*OBSERVATION_COLUMNS)
-        ).persist()
+        overwrite_partitions(status, self._path("_state/quarantine"), "batch_id")
+
+        seen = spark.read.parquet(self._path("_state/listing")).join(listing.select("folder").distinct(), "folder", "left_semi")
+        place = F.md5(F.concat_ws("/", "folder", "stem"))
+        chosen = L.select_source_files(seen).select("file_id", "stem", place.alias(DELIVERY)).unionByName(
+            listing.where("suffix = 'zip'").select("file_id", F.lit(None).cast("string").alias("stem"), F.md5("path").alias(DELIVERY)))
+        # At most one row per file of the batch.
+        fresh = chosen.join(listing.select("file_id"), "file_id", "left_semi").persist()
         try:
-            produced = {r[0] for r in current.select(PARTITION_COLUMN).distinct().collect()}
-            self._overwrite_partitions(current, self.observations_path, PARTITION_COLUMN)
+            records = L.landed_records(L.restrict_to_files(files, fresh), READABLE)
+            rows = tidy_landed_records(records, self.aliases, self.catalog, keep_file_id=True).join(fresh, "file_id")
+            rows = rows.select(*OBSERVATION_COLUMNS, DELIVERY).persist()
+            try:
+                overwrite_partitions(rows.hint("rebalance", PARTITION_COLUMN, DELIVERY), self._path("observations"), PARTITION_COLUMN, DELIVERY)
+                empty = fresh.where("stem IS NOT NULL").join(rows.select(DELIVERY).distinct(), DELIVERY, "left_anti")
+                for row in empty.toLocalIterator():
+                    self._clear(spark, row.stem, row[DELIVERY])
+            finally:
+                rows.unpersist()
         finally:
-            current.unpersist()
-        for indicator in touched_ids:
-            if indicator not in produced:
-                self._clear_partition(spark, indicator)
+            fresh.unpersist()
 
 
 def start_landed_stream(
