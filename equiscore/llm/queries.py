@@ -37,8 +37,8 @@ def tokenizer_path(name: str = PIECE_MODEL) -> str:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside fold 0 of 5."""
     docs = read_table(spark, root, "documents")
-    learned_from = docs.where(fold(5) != 0).join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, learned_from).select(
+    labels = read_table(spark, root, "labels").where(fold(5) != 0)
+    return score_toxicity(docs, labels).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "clause_weight",
     )

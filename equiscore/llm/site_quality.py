@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equiscore.llm.sampling import sample_labels
 from equiscore.session import cut_lineage
 
 SYMBOLS = b"#*$%&|<>{}[]^~=_\\"
@@ -125,9 +126,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column | None = None
     fixed = {"key": F.col(key), "host": F.coalesce(host.cast("string"), F.lit("")),
              "path": F.coalesce(path.cast("string"), F.lit(""))}
     measured = cut_lineage(measure_documents(docs, text, fixed))
-    known = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("good"))
-    sample = measured.join(known, "key").orderBy(F.xxhash64("key"), "key").limit(max_labelled)
-    fitted = sample.select("measures", "good").toPandas()
+    # The sample has ``max_labelled`` rows at most.
+    sample = F.broadcast(sample_labels(labels, key, label, max_labelled))
+    fitted = measured.join(sample, "key").orderBy("key").select("measures", F.col("label").alias("good")).toPandas()
     beta = [0.0] * (N_MEASURES + 1)
     if fitted["good"].nunique() > 1:
         beta = fit_logistic(np.array(fitted["measures"].tolist()), fitted["good"].to_numpy(float)).tolist()

@@ -28,6 +28,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equiscore.llm.sampling import sample_labels
+from equiscore.session import cut_lineage
+
 # Word lists of the fixed transducers, in English, German, French and Spanish.
 THREATS = {"kill", "hurt", "destroy", "murder", "strangle", "töten", "umbringen", "tuer", "frapper", "matar", "golpear"}
 TARGETS = {"you", "your", "yourself", "du", "dich", "ihr", "euch", "toi", "vous", "tú", "usted", "vosotros"}
@@ -130,33 +133,44 @@ def shortest_stems(stems: Iterable[str]) -> list[str]:
     return kept
 
 
-def learn_stems(texts: Iterable[str | None], toxic: Iterable[int], max_stems: int, least_gain: float = 9.0) -> dict[str, float]:
+def count_stems(texts: DataFrame) -> DataFrame:
+    """stem, toxic and clean: in how many texts of either label each stem occurs; counted in the tasks that hold them."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts: tuple[Counter, Counter] = (Counter(), Counter())
+            for text, label in zip(batch["body"], batch["label"]):
+                counts[label].update({s for w in set(WORD.findall(text.lower())) for s in stems_of(w)})
+            stems = list(counts[0] | counts[1])
+            yield pd.DataFrame({"stem": stems, "toxic": [counts[1][s] for s in stems], "clean": [counts[0][s] for s in stems]})
+
+    found = texts.mapInPandas(counted, "stem string, toxic bigint, clean bigint")
+    return found.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def learn_stems(labelled: DataFrame, max_stems: int, least_gain: float = 9.0) -> dict[str, float]:
     """Word beginnings and short words of toxic texts with their log odds, where chance is an unlikely reason.
 
     Equal texts count once. ``least_gain`` is the least log-likelihood gain over the base rate.
     A longer stem is kept only where no shorter stem covers it. Stems seen in few texts weigh less.
     """
-    rows = {text: label for text, label in zip(texts, toxic) if text}
-    positive = sum(rows.values())
-    negative = len(rows) - positive
+    texts = labelled.where("body <> ''").groupBy("body").agg(F.max("label").alias("label"))
+    sizes = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    positive, negative = sizes.get(1, 0), sizes.get(0, 0)
     if not positive or not negative:
         return {}
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for text, label in rows.items():
-        words = set(WORD.findall(text.lower()))
-        counts[label].update({s for w in words for s in stems_of(w)})
-    rate = positive / len(rows)
+    counts = {r.stem: (r.toxic, r.clean) for r in count_stems(texts).where("toxic > 0.9 * (toxic + clean)").collect()}
+    rate = positive / (positive + negative)
     found: dict[str, tuple[float, float]] = {}
-    for stem, t in counts[1].items():
-        c = counts[0][stem]
+    for stem, (t, c) in counts.items():
         p = t / (t + c)
         gain = t * math.log(p / rate) + (c * math.log((1 - p) / (1 - rate)) if c else 0.0)
         weight = math.log((t + 0.5) / (positive + 1)) - math.log((c + 0.5) / (negative + 1))
-        if p > 0.9 and gain >= least_gain:
+        if gain >= least_gain:
             found[stem] = (gain, weight)
     chosen = [s for s in found if not any(s[:n] in found for n in STEM_LENGTHS if n < len(s))]
     chosen = sorted(chosen, key=lambda s: (-found[s][0], s))[:max_stems]
-    return {s: found[s][1] * counts[1][s] / (counts[1][s] + 4) for s in chosen}
+    return {s: found[s][1] * counts[s][0] / (counts[s][0] + 4) for s in chosen}
 
 
 def fit_curve(totals: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -171,30 +185,31 @@ def fit_curve(totals: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[f
     return float(beta[0]), float(max(beta[1], 0.1))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                    max_labelled: int = 10_000, max_stems: int = 5_000) -> DataFrame:
     """Per document: its key, clause_weight, and score (0 to 1, higher: more likely toxic).
 
-    ``labelled`` holds the documents to learn from, with ``text`` and a 0/1 ``label``.
+    ``labels`` has a 0/1 ``label`` for the keys of documents to learn from.
     """
-    sample = (
-        labelled.where(F.col(label).isNotNull()).select(text, label, F.xxhash64(key).alias("_order"))
-        .orderBy("_order").limit(max_labelled).toPandas()
-    )
-    stems = learn_stems(sample[text], sample[label].astype(int), max_stems)
-    scorer = ClauseScorer(stems)
-    totals = np.array([scorer.text(t) for t in sample[text]], dtype=float)
-    intercept, slope = fit_curve(totals, sample[label].to_numpy(float)) if stems else (-3.0, 2.0)
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = ClauseScorer(stems)
-        for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "clause_weight": [own.text(t) for t in batch["body"]]})
+    # The sample has ``max_labelled`` rows at most, so it can be broadcast; texts stay in the tasks that read them.
+    chosen = F.broadcast(sample_labels(labels, key, label, max_labelled))
+    labelled = cut_lineage(docs.select(F.col(key).alias("key"), F.col(text).alias("body")).join(chosen, "key").select("body", "label"))
+    stems = learn_stems(labelled, max_stems)
+
+    def weighed(rows: DataFrame, other: str) -> DataFrame:
+        """The clause weight of every text beside the other column."""
+
+        def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own = ClauseScorer(stems)
+            for batch in batches:
+                yield pd.DataFrame({other: batch[other], "clause_weight": [own.text(t) for t in batch["body"]]})
+
+        return rows.mapInPandas(scored, f"{other} {rows.schema[other].dataType.simpleString()}, clause_weight double")
 
-    kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("body"))
-    weighed = rows.mapInPandas(scored, f"key {kind}, clause_weight double")
-    return weighed.select(F.col("key").alias(key), "clause_weight", _chance(F.col("clause_weight"), intercept, slope).alias("score"))
+    seen = weighed(labelled, "label").toPandas() if stems else None
+    intercept, slope = fit_curve(seen["clause_weight"].to_numpy(), seen["label"].to_numpy(float)) if stems else (-3.0, 2.0)
+    found = weighed(docs.select(F.col(key).alias("key"), F.col(text).alias("body")), "key")
+    return found.select(F.col("key").alias(key), "clause_weight", _chance(F.col("clause_weight"), intercept, slope).alias("score"))
 
 
 def _chance(weight: Column, intercept: float, slope: float) -> Column:
