@@ -2,17 +2,18 @@
 
 Word counts are exact. Counts of word pairs are quantised on a logarithmic scale: a pair of level q
 is put into a Bloom filter q times, once with each number up to q. A reader gets the level back by
-probing 1, 2, ... until a probe fails. The probability of a word is what the pair's discounted
-count gives, plus the word's own probability times the mass left over. That mass is worked out per
-level of the context's count, over all pairs.
+probing 1, 2, ... until a probe fails. The probability of a word is the pair's discounted count over the
+counts of all pairs with that context, plus the word's own probability times exactly what the discounts
+took from that context. So the chances of all next words, one unknown word included, add up to 1.
 
 All training documents are counted. The filter is sent to every task, so its size has a bound
 (``filter_bits``) and it holds the frequent pairs only. From which level on follows from the number of
 training words. Levels below that come from the buckets in which the pairs are counted, so every pair
 counts at any size of input. A pair that was never seen passes the filter once in 1,000 times.
 
-Documents are packed into blocks of word numbers once; blocks ask buckets of words and of pairs for
-their counts.
+Documents are packed into blocks of word numbers once. Blocks ask buckets of pairs for levels. For every pair,
+one block that has it is told so and adds it to its context's sums, which the buckets of words then total and
+give back with the words' own counts.
 
 Defined results for odd input: a null or empty text has one token, its end; a null key stays null; repeated rows count and
 score one by one; extra columns are ignored; without training documents every word has count 0; an
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscore.llm.hashing import mixed, word_hashes
-from equiscore.llm.routing import NO_KEY, bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, text_size, with_answers
+from equiscore.llm.routing import NO_KEY, bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, stored_blocks, text_size, with_answers
 from equiscore.session import cut_lineage
 
 END = np.uint64(0xA5A5A5A55A5A5A5B)
@@ -38,6 +39,8 @@ DISCOUNT = 0.75
 # With so many probes and bits an entry, 0.07% of absent entries pass.
 PROBES, ENTRY_BITS = 10, 15
 LEVELS = 40
+# Marks, in an answer, the block that counts a pair for its context.
+OWN = np.uint8(128)
 BYTES_PER_BUCKET = 64_000_000
 BLOCKS = "block bigint, ids array<bigint>, train array<boolean>, sizes array<bigint>, words binary, tokens binary"
 
@@ -86,76 +89,80 @@ class Block:
 
 
 def word_counts(blocks: DataFrame, bits: int) -> DataFrame:
-    """Per block and bucket the training counts of the block's words, and per bucket its totals."""
+    """Per block and bucket, for each of the block's words: its training count, and counts and number of the pairs after it.
+
+    ``blocks`` have the answers of ``pair_counts``. Per bucket, ``distinct`` is its number of training words.
+    """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 own = Block(row)
                 counts = np.bincount(own.tokens[own.in_training], minlength=len(own.words))
+                _, first = np.unique(own.pairs(slice(None)), return_index=True)
+                found = joined_answer(row.answer, np.uint8)
+                mine = found >= OWN
+                contexts, seen = own.before[first[mine]], count_of((found[mine] - OWN).astype(np.int64))
+                facts = np.stack([counts, np.bincount(contexts, weights=seen, minlength=len(own.words)),
+                                  np.bincount(contexts, minlength=len(own.words))]).astype(np.float64)
                 yield pd.DataFrame(
-                    [(b, row.block, own.words[s].tobytes(), counts[s].astype(np.uint32).tobytes())
-                     for b, s in slices_by_bucket(own.words, bits)], columns=["bucket", "block", "words", "counts"])
+                    [(b, row.block, own.words[s].tobytes(), zlib.compress(facts[:, s].tobytes(), 1)) for b, s in slices_by_bucket(own.words, bits)],
+                    columns=["bucket", "block", "words", "facts"])
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
         words = np.frombuffer(b"".join(part["words"]), np.uint64)
-        counts = np.frombuffer(b"".join(part["counts"]), np.uint32)
+        facts = np.concatenate([np.frombuffer(zlib.decompress(x)).reshape(3, -1) for x in part["facts"]], axis=1)
         _, where = np.unique(words, return_inverse=True)
-        totals = np.bincount(where, weights=counts).astype(np.int64)
+        totals = np.stack([np.bincount(where, weights=x) for x in facts])
         ends = np.cumsum(part["words"].str.len().to_numpy() // 8)
-        mass = np.bincount(level(totals), weights=totals, minlength=LEVELS)
-        found = totals[where]
         return pd.DataFrame({
             "block": part["block"], "bucket": part["bucket"],
-            "answer": [found[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)],
-            # Totals of the bucket stand in its first row.
-            "distinct": [int((totals > 0).sum())] + [0] * (len(part) - 1),
-            "mass": [mass] + [np.zeros(LEVELS)] * (len(part) - 1),
+            "answer": [zlib.compress(totals[:, where[a:b]].tobytes(), 1) for a, b in zip([0, *ends[:-1]], ends)],
+            # The bucket's own number stands in its first row.
+            "distinct": [int((totals[0] > 0).sum())] + [0] * (len(part) - 1),
         })
 
-    asked = blocks.mapInPandas(ask, "bucket int, block bigint, words binary, counts binary")
-    return asked.groupBy("bucket").applyInPandas(
-        answer, "block bigint, bucket int, answer binary, distinct bigint, mass array<double>")
+    asked = blocks.mapInPandas(ask, "bucket int, block bigint, words binary, facts binary")
+    return asked.groupBy("bucket").applyInPandas(answer, "block bigint, bucket int, answer binary, distinct bigint")
 
 
-def pair_counts(counted: DataFrame, bits: int, lowest: int) -> DataFrame:
-    """Per block and bucket the levels of the block's pairs below ``lowest``, 0 for all others.
+def pair_counts(blocks: DataFrame, bits: int, lowest: int) -> DataFrame:
+    """Per block and bucket one byte for each of the block's pairs: its level below ``lowest``, 0 for all others.
 
-    A bucket's first row also has its pairs from that level on, and the sums by level of the context.
-    Within a bucket 32 further bits name a pair, so a chance collision stays as rare at any size.
+    The first block with a pair seen in training gets its level whatever it is, plus OWN. A bucket's first row also has
+    its pairs from ``lowest`` on. Within a bucket 32 further bits name a pair, so a chance collision stays as rare at any size.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                own, counts = Block(row), joined_answer(row.counts, np.int64)
-                pairs, first, where = np.unique(own.pairs(slice(None)), return_index=True, return_inverse=True)
+                own = Block(row)
+                pairs, where = np.unique(own.pairs(slice(None)), return_inverse=True)
                 n = np.bincount(where[own.in_training], minlength=len(pairs)).astype(np.uint32)
-                contexts = level(counts[own.before[first]]).astype(np.uint8)
                 short = (pairs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+                # Sorted numbers have small differences, which take less room.
                 yield pd.DataFrame(
-                    [(b, row.block, short[s].tobytes(), n[s].tobytes(), contexts[s].tobytes())
-                     for b, s in slices_by_bucket(pairs, bits)], columns=["bucket", "block", "pairs", "n", "contexts"])
+                    [(b, row.block, zlib.compress(np.diff(short[s], prepend=np.uint32(0)).tobytes(), 1), zlib.compress(n[s].tobytes(), 1))
+                     for b, s in slices_by_bucket(pairs, bits)], columns=["bucket", "block", "pairs", "n"])
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.frombuffer(b"".join(part["pairs"]), np.uint32)
-        found, first, where = np.unique(pairs, return_index=True, return_inverse=True)
-        levels = level(np.bincount(where, weights=np.frombuffer(b"".join(part["n"]), np.uint32))).astype(np.uint8)
-        contexts = np.frombuffer(b"".join(part["contexts"]), np.uint8)[first]
-        # Seen mass by level of the context.
-        seen = np.bincount(contexts, weights=np.where(levels > 0, count_of(levels) - DISCOUNT, 0), minlength=LEVELS)
-        frequent, answers = levels >= lowest, np.where(levels < lowest, levels, 0).astype(np.uint8)[where]
-        ends, others = np.cumsum(part["pairs"].str.len().to_numpy() // 4), [None] * (len(part) - 1)
+        pairs = [np.cumsum(np.frombuffer(zlib.decompress(x), np.uint32), dtype=np.uint32) for x in part["pairs"]]
+        n = np.frombuffer(b"".join(map(zlib.decompress, part["n"])), np.uint32)
+        found, first, where = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
+        levels = level(np.bincount(where, weights=n)).astype(np.uint8)
+        answers = np.where(levels < lowest, levels, 0).astype(np.uint8)[where]
+        answers[first] = np.where(levels > 0, levels + OWN, 0)
+        frequent, ends, others = levels >= lowest, np.cumsum([len(x) for x in pairs]), [None] * (len(part) - 1)
         return pd.DataFrame({
             "block": part["block"], "bucket": part["bucket"],
             "answer": [answers[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)],
             "pairs": [found[frequent].tobytes(), *others], "levels": [levels[frequent].tobytes(), *others],
-            "sizes": [np.bincount(levels[frequent], minlength=LEVELS), *others], "seen": [seen, *others],
+            "sizes": [np.bincount(levels[frequent], minlength=LEVELS), *others],
         })
 
-    asked = counted.mapInPandas(ask, "bucket int, block bigint, pairs binary, n binary, contexts binary")
+    asked = blocks.mapInPandas(ask, "bucket int, block bigint, pairs binary, n binary")
     return asked.groupBy("bucket").applyInPandas(
-        merge, "block bigint, bucket int, answer binary, pairs binary, levels binary, sizes array<bigint>, seen array<double>")
+        merge, "block bigint, bucket int, answer binary, pairs binary, levels binary, sizes array<bigint>")
 
 
 def lowest_stored_level(n_train: int, filter_bits: int) -> int:
@@ -186,10 +193,10 @@ def bucket_filter(short: np.ndarray, levels: np.ndarray, lowest: int, size: int)
 
 
 class PairModel:
-    """The filter of all buckets and what is needed to turn levels into probabilities."""
+    """The filter of all buckets."""
 
-    def __init__(self, filters: np.ndarray, bits: int, size: int, lowest: int, left: np.ndarray):
-        self.filters, self.bits, self.size, self.lowest, self.left = filters, bits, size, lowest, left
+    def __init__(self, filters: np.ndarray, bits: int, size: int, lowest: int):
+        self.filters, self.bits, self.size, self.lowest = filters, bits, size, lowest
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """The level of each pair, 0 where it isn't stored: probe rising numbers until one fails."""
@@ -223,20 +230,18 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     bits = bucket_bits(text_size(docs, text), BYTES_PER_BUCKET)
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.coalesce(F.col(text), F.lit("")).alias("body"))
-    blocks = cut_lineage(packed_blocks(rows))
-    answers = cut_lineage(word_counts(blocks, bits))
-    total = answers.agg(F.sum("distinct"), *[F.sum(F.get("mass", F.lit(i))) for i in range(LEVELS)]).first()
-    distinct, mass = total[0] or 0, np.array([x or 0.0 for x in total[1:]])
-    n_train = int(mass.sum())
-    counted = cut_lineage(with_answers(blocks, answers.select("block", "bucket", "answer")).withColumnRenamed("answer", "counts"))
+    blocks = stored_blocks(packed_blocks(rows))
+    trained = blocks.select(F.inline(F.arrays_zip(F.col("sizes").alias("size"), F.col("train").alias("train")))).where("train")
+    n_train = trained.agg(F.sum("size")).first()[0] or 0
 
     lowest = lowest_stored_level(n_train, filter_bits)
-    pairs = cut_lineage(pair_counts(counted, bits, lowest))
-    sums = pairs.agg(*[F.sum(F.get(c, F.lit(i))) for c in ("sizes", "seen") for i in range(LEVELS)]).first()
-    stored, seen = np.array([x or 0 for x in sums], dtype=float).reshape(2, LEVELS)
-    entries = sum(stored[q] * (q - lowest + 1) for q in range(lowest, LEVELS))
+    pairs = cut_lineage(pair_counts(blocks, bits, lowest))
+    stored = pairs.agg(*[F.sum(F.get("sizes", F.lit(i))) for i in range(LEVELS)]).first()
+    entries = sum((stored[q] or 0) * (q - lowest + 1) for q in range(lowest, LEVELS))
     size = int(max(64.0, entries * ENTRY_BITS) / 2**bits) // 8 * 8 + 8
-    left = np.clip(1 - seen / np.maximum(mass, 1), 0.01, 1)
+    paired = with_answers(blocks, pairs.select("block", "bucket", "answer"))
+    words = cut_lineage(word_counts(paired, bits))
+    distinct = words.agg(F.sum("distinct")).first()[0] or 0
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -248,31 +253,30 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     filters = np.zeros((2**bits, size // 8), dtype=np.uint8)
     for row in pairs.where("pairs is not null").select("bucket", "pairs", "levels").mapInPandas(build, "bucket int, filter binary").toLocalIterator():
         filters[row.bucket] = np.frombuffer(row.filter, np.uint8)
-    model = spark.sparkContext.broadcast(PairModel(filters.ravel(), bits, size, lowest, left))
+    model = spark.sparkContext.broadcast(PairModel(filters.ravel(), bits, size, lowest))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield block_scores(Block(row), joined_answer(row.counts, np.int64), joined_answer(row.answer, np.uint8),
-                                   model.value, n_train, distinct)
+                facts = np.concatenate([np.frombuffer(zlib.decompress(x)).reshape(3, -1) for x in row.answer], axis=1)
+                yield block_scores(Block(row), facts, joined_answer(row.levels, np.uint8), model.value, n_train, distinct)
 
-    return with_answers(counted, pairs.select("block", "bucket", "answer")).mapInPandas(
+    return with_answers(paired.withColumnRenamed("answer", "levels"), words.select("block", "bucket", "answer")).mapInPandas(
         scored, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     ).select(F.when(F.col("id") != NO_KEY, F.col("id")).alias(key), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
              "base_score", "score")
 
 
-def block_scores(own: Block, counts: np.ndarray, rare: np.ndarray, model: PairModel, n_train: int, distinct: int) -> pd.DataFrame:
-    """Scores of one block's documents, from the counts of its words, the levels of its rare pairs and the pair model."""
-    count = counts[own.tokens]
+def block_scores(own: Block, facts: np.ndarray, found: np.ndarray, model: PairModel, n_train: int, distinct: int) -> pd.DataFrame:
+    """Scores of one block's documents, from the facts about its words, the answers on its pairs and the pair model."""
+    count, context, followers = facts[0][own.tokens], facts[1][own.before], facts[2][own.before]
     word = (count + 0.1) / (n_train + 0.1 * (distinct + 1))
-    context = counts[own.before]
     pairs, where = np.unique(own.pairs(slice(None)), return_inverse=True)
-    levels = rare.astype(np.int64)
-    levels[rare == 0] = model.levels(pairs[rare == 0])
+    levels = np.where(found >= OWN, found - OWN, found).astype(np.int64)
+    levels[found == 0] = model.levels(pairs[found == 0])
     levels = levels[where]
-    known = np.where((levels > 0) & (context > 0), np.minimum(count_of(levels) - DISCOUNT, context * 0.99), 0)
-    likely = known / np.maximum(context, 1) + model.left[level(context)] * word
+    known = np.where(levels > 0, np.minimum(count_of(levels), context) - DISCOUNT, 0)
+    likely = np.where(context > 0, (known + DISCOUNT * followers * word) / np.maximum(context, 1), word)
     starts = np.cumsum(own.sizes) - own.sizes
     return pd.DataFrame({
         "id": own.ids, "n_tokens": own.sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),

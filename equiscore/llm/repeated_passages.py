@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiscore.llm.hashing import BYTE_VALUES, POWERS, mixed
-from equiscore.llm.routing import NO_KEY, bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, text_size, with_answers
+from equiscore.llm.routing import NO_KEY, bucket_bits, in_blocks, joined_answer, new_block_name, slices_by_bucket, stored_blocks, text_size, with_answers
 from equiscore.session import cut_lineage
 
 PIECE = 16
@@ -101,18 +101,25 @@ class Contexts:
         self.starts, self.stops, self.hashes, self.keys = (
             x[chosen] for x in (self.starts, self.stops, self.hashes, self.keys))
 
-    def distinct(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct contexts by bucket: a run that shows each, its hash and smallest key; each run's number."""
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct contexts by anchor: a run that shows each, its hash and smallest key; each run's number."""
         POWERS.to(len(self.raw) + 1)
         sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[self.raw] * POWERS.up[: len(self.raw)])]
         names = mixed((sums[self.stops] - sums[self.starts]) * POWERS.down[self.starts] + self.stops.astype(np.uint64) - self.starts.astype(np.uint64))
-        # The anchor's bucket and part lead, so that their contexts are neighbours.
-        lead = bits + PART_BITS
-        names = self.hashes >> np.uint64(64 - lead) << np.uint64(64 - lead) | names >> np.uint64(lead)
-        found, first, where = np.unique(names, return_index=True, return_inverse=True)
-        keys = np.full(len(found), NO_KEY)
+        first, where = distinct_by(self.hashes, names)
+        keys = np.full(len(first), NO_KEY)
         np.minimum.at(keys, where, self.keys)
-        return first, found, keys, where
+        return first, names[first], keys, where
+
+
+def distinct_by(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct pair of values first stands, in sorted order, and every pair's number among them."""
+    order = np.lexsort((minor, major))
+    one, two = major[order], minor[order]
+    new = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])][: len(order)]
+    where = np.empty(len(order), np.int64)
+    where[order] = np.cumsum(new) - 1
+    return order[new], where
 
 
 def expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -194,7 +201,7 @@ def answer_anchors(part: pd.DataFrame) -> pd.DataFrame:
                          "answer": [repeated[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]})
 
 
-def repeated_contexts(row, bits: int, least: int) -> Contexts:
+def repeated_contexts(row, least: int) -> Contexts:
     own = Contexts(row, least)
     own.keep(joined_answer(row.answer, bool)[own.distinct_anchors()[2]])
     return own
@@ -204,31 +211,34 @@ def ask_contexts(blocks: DataFrame, bits: int, least: int) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                own = repeated_contexts(row, bits, least)
-                first, names, keys, _ = own.distinct(bits)
-                lengths = own.stops[first] - own.starts[first]
+                own = repeated_contexts(row, least)
+                first, names, keys, _ = own.distinct()
+                lengths, anchors = own.stops[first] - own.starts[first], own.hashes[first]
+                # The part of its bucket in which a context is worked on follows from its anchor too.
+                parts = (anchors << np.uint64(bits) >> np.uint64(64 - PART_BITS)).astype(np.uint8)
                 yield pd.DataFrame(
-                    [(b, row.block, names[s].tobytes(), keys[s].tobytes(), lengths[s].astype(np.int32).tobytes(),
-                      own.raw[expanded(own.starts[first[s]], lengths[s])].tobytes())
-                     for b, s in slices_by_bucket(names, bits)],
-                    columns=["bucket", "block", "names", "keys", "lengths", "bytes"])
+                    [(b, row.block, parts[s].tobytes(), names[s].tobytes(), keys[s].tobytes(), lengths[s].astype(np.uint8).tobytes(),
+                      zlib.compress(own.raw[expanded(own.starts[first[s]], lengths[s])].tobytes(), 1))
+                     for b, s in slices_by_bucket(anchors, bits)],
+                    columns=["bucket", "block", "parts", "names", "keys", "lengths", "bytes"])
 
     return blocks.mapInPandas(
-        ask, "bucket int, block bigint, names binary, keys binary, lengths binary, bytes binary")
+        ask, "bucket int, block bigint, parts binary, names binary, keys binary, lengths binary, bytes binary")
 
 
-def answer_contexts(part: pd.DataFrame, bits: int, least: int) -> pd.DataFrame:
+def answer_contexts(part: pd.DataFrame, least: int) -> pd.DataFrame:
     """For each context of each block one bit per string in it: whether a smaller key has the string."""
-    names, keys, lengths, raw = (
+    parts_, names, keys, lengths = (
         np.frombuffer(b"".join(part[c]), kind)
-        for c, kind in (("names", np.uint64), ("keys", np.int64), ("lengths", np.int32), ("bytes", np.uint8)))
+        for c, kind in (("parts", np.uint8), ("names", np.uint64), ("keys", np.int64), ("lengths", np.uint8)))
+    raw = np.frombuffer(b"".join(map(zlib.decompress, part["bytes"])), np.uint8)
     lengths = lengths.astype(np.int64)
-    distinct, first, where = np.unique(names, return_index=True, return_inverse=True)
+    first, where = distinct_by(parts_, names)
     smallest = np.full(len(first), NO_KEY)
     np.minimum.at(smallest, where, keys)
     own = lengths[first]
     offsets, parts, n_groups = (np.cumsum(lengths) - lengths)[first], [], 0
-    for _, s in slices_by_bucket(distinct << np.uint64(bits), PART_BITS):
+    for _, s in slices_by_bucket(parts_[first].astype(np.uint64) << np.uint64(64 - PART_BITS), PART_BITS):
         parts.append(groups_of_equal_starts(raw[expanded(offsets[s], own[s])], own[s], least) + n_groups)
         n_groups = int(parts[-1].max()) + 1
     groups, strings = np.concatenate(parts), own - least + 1
@@ -246,12 +256,12 @@ def answer_contexts(part: pd.DataFrame, bits: int, least: int) -> pd.DataFrame:
                          "answer": [masks[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]})
 
 
-def removed_bytes(row, bits: int, least: int) -> np.ndarray:
+def removed_bytes(row, least: int) -> np.ndarray:
     """Which bytes of a block go, from the answers on its contexts."""
-    own = repeated_contexts(row, bits, least)
+    own = repeated_contexts(row, least)
     covered = np.zeros(len(own.raw) + 1, np.int64)
     if len(own.starts):
-        _, _, keys, where = own.distinct(bits)
+        _, _, keys, where = own.distinct()
         counts = own.stops - own.starts - least + 1
         masks = joined_answer(row.masks, np.uint64)[where]
         bit = (np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint64)
@@ -268,18 +278,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         raise ValueError(f"least must lie between {PIECE} and {PIECE + 63} bytes")
     bits = bucket_bits(text_size(docs, text), BYTES_PER_BUCKET)
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    blocks = cut_lineage(packed_blocks(rows))
-    shared = ask_anchors(blocks, bits, least).groupBy("bucket").applyInPandas(
-        answer_anchors, "block bigint, bucket int, answer binary")
-    blocks = cut_lineage(with_answers(blocks, shared))
+    blocks = stored_blocks(packed_blocks(rows))
+    shared = cut_lineage(ask_anchors(blocks, bits, least).groupBy("bucket").applyInPandas(
+        answer_anchors, "block bigint, bucket int, answer binary"))
+    blocks = with_answers(blocks, shared)
     masks = ask_contexts(blocks, bits, least).groupBy("bucket").applyInPandas(
-        lambda part: answer_contexts(part, bits, least), "block bigint, bucket int, answer binary")
+        lambda part: answer_contexts(part, least), "block bigint, bucket int, answer binary")
     judged = with_answers(blocks.withColumnRenamed("answer", "shared"), masks).withColumnsRenamed({"answer": "masks", "shared": "answer"})
 
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                raw, gone = np.frombuffer(zlib.decompress(row.bytes), np.uint8), removed_bytes(row, bits, least)
+                raw, gone = np.frombuffer(zlib.decompress(row.bytes), np.uint8), removed_bytes(row, least)
                 ends, out = np.cumsum(row.sizes), []
                 for id_, a, b in zip(row.ids, [0, *ends[:-1]], ends):
                     lost = gone[a:b]

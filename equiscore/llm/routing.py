@@ -15,11 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARACTERS = 6_000_000
+from equiscore.session import cut_lineage
+
+# Bounds the arrays over a block's text, of which a task holds several.
+BLOCK_CHARACTERS = 1_500_000
 # Stands for a null key inside an operator.
 NO_KEY = 2**63 - 1
 # A bitmap of keys has at most this many 64-bit words.
 BITMAP_WORDS = 2**18
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def text_size(docs: DataFrame, text: str) -> int:
@@ -45,6 +49,20 @@ def new_block_name() -> int:
     return int(np.random.default_rng().integers(0, 2**62))
 
 
+def stored_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks written once, dealt out by name, so that answers join them without another shuffle of the texts.
+
+    An adaptive plan doesn't tell how its rows are dealt out, so this one write is planned without.
+    """
+    conf = blocks.sparkSession.conf
+    adaptive = conf.get(ADAPTIVE)
+    conf.set(ADAPTIVE, "false")
+    try:
+        return cut_lineage(blocks.repartition("block"))
+    finally:
+        conf.set(ADAPTIVE, adaptive)
+
+
 def slices_by_bucket(hashes: np.ndarray, bits: int) -> list[tuple[int, slice]]:
     """(bucket, slice) of each bucket that occurs in the sorted hashes."""
     if not len(hashes):
