@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from equiscore.session import cut_lineage
 
+PAIRS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the pairs (a, b); the component is its smallest node.
@@ -18,13 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _fingerprint(pairs)
     while True:
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        # Few pairs don't need many tasks, each of which would leave files for every turn.
+        tasks = state[0] // PAIRS_PER_TASK + 1
+        both = pairs.coalesce(tasks).union(pairs.coalesce(tasks).select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")).coalesce(tasks)
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).coalesce(tasks).distinct().coalesce(tasks)
+        lowest = large.groupBy("a").agg(F.min("b").alias("m")).coalesce(tasks)
         small = large.join(lowest, "a")
         linked = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
-        pairs = cut_lineage(linked.where("a <> b").distinct())
+        pairs = cut_lineage(linked.where("a <> b").coalesce(tasks).distinct().coalesce(tasks))
         now = _fingerprint(pairs)
         if now == state:
             break
