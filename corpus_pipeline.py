@@ -26,26 +26,31 @@ from equiscore.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents with none of the ids, which may be null."""
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own: ids may be null or repeated, so it is made of id and text."""
+    return docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    docs = docs.select(COLUMNS)
-    judged = score_quality(docs, read_table(spark, root, "labels")).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    rejected = cut_lineage(judged.where("not kept").select("doc_id"))
-    good, unsure = set_apart(docs, rejected, "doc_id")
-    return good.union(without(unsure, rejected))
+    """Drop the documents that the quality classifier rejects.
+
+    Rows with a null or repeated id are judged by their own text. Null texts count as empty; equal rows are judged
+    alike; an empty table stays empty.
+    """
+    docs = with_row_key(docs)
+    labels = docs.select("doc_id", "row_key").join(read_table(spark, root, "labels").select("doc_id", "quality"), "doc_id")
+    rejected = cut_lineage(score_quality(docs, labels, key="row_key").where("not kept").select("row_key").distinct())
+    good, unsure = set_apart(docs, rejected, "row_key")
+    return good.union(unsure.join(rejected, "row_key", "left_anti").select(docs.columns)).select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Ids may be null or repeated, so rows are told apart by id and text; rows equal in both are copies.
+    Ids may be null or repeated, so rows are told apart by id and text; rows equal in both are copies. Documents
+    without words have no copies but such rows; an empty table stays empty.
     """
-    docs = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+    docs = with_row_key(docs)
     found = near_duplicates(docs, "row_key").groupBy("row_key").agg(F.max("component_id").alias("group"), F.count("*").alias("n"))
     ids = docs.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
     placed = cut_lineage(found.join(ids, "row_key"))
@@ -57,12 +62,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace every secret in the texts with a mark."""
+    """Replace every secret in the texts with a mark. Null texts stay null; equal rows stay equal."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Bring the sources to their target weights, in mixed order; documents of raised sources recur."""
+    """Bring the sources to their target weights, in mixed order; documents of raised sources recur.
+
+    Null sources form one of their own; equal rows have a place each; an empty table stays empty.
+    """
     docs = docs.select(*COLUMNS, F.xxhash64(*COLUMNS).alias("row_key"))
     places = mix_sources(docs.select("row_key", "source"), tempered_shares(docs, "source"), key="row_key")
     # Equal rows have a place each, but the text is joined to them once.
@@ -73,7 +81,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode every text as subword pieces."""
+    """Encode every text as subword pieces; those of a null text are null, an empty one has none."""
     return encode_documents(docs, tokenizer_path())
 
 
