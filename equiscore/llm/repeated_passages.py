@@ -101,20 +101,23 @@ class Contexts:
         self.starts, self.stops, self.hashes, self.keys = (
             x[chosen] for x in (self.starts, self.stops, self.hashes, self.keys))
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct contexts by anchor: a run that shows each, its hash and smallest key; each run's number."""
+    def distinct(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct contexts by their anchor's bucket: a run that shows each, its hash and smallest key; each run's number."""
         POWERS.to(len(self.raw) + 1)
         sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[self.raw] * POWERS.up[: len(self.raw)])]
         names = mixed((sums[self.stops] - sums[self.starts]) * POWERS.down[self.starts] + self.stops.astype(np.uint64) - self.starts.astype(np.uint64))
-        first, where = distinct_by(self.hashes, names)
+        # Small numbers are sorted faster.
+        buckets = (self.hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.min_scalar_type(1 << bits))
+        first, where = distinct_by(buckets, names)
         keys = np.full(len(first), NO_KEY)
         np.minimum.at(keys, where, self.keys)
         return first, names[first], keys, where
 
 
 def distinct_by(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct pair of values first stands, in sorted order, and every pair's number among them."""
-    order = np.lexsort((minor, major))
+    """A place of each distinct pair of values, in sorted order, and every pair's number among them."""
+    order = np.argsort(minor)
+    order = order[np.argsort(major[order], kind="stable")]
     one, two = major[order], minor[order]
     new = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])][: len(order)]
     where = np.empty(len(order), np.int64)
@@ -212,7 +215,7 @@ def ask_contexts(blocks: DataFrame, bits: int, least: int) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 own = repeated_contexts(row, least)
-                first, names, keys, _ = own.distinct()
+                first, names, keys, _ = own.distinct(bits)
                 lengths, anchors = own.stops[first] - own.starts[first], own.hashes[first]
                 # The part of its bucket in which a context is worked on follows from its anchor too.
                 parts = (anchors << np.uint64(bits) >> np.uint64(64 - PART_BITS)).astype(np.uint8)
@@ -256,12 +259,12 @@ def answer_contexts(part: pd.DataFrame, least: int) -> pd.DataFrame:
                          "answer": [masks[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]})
 
 
-def removed_bytes(row, least: int) -> np.ndarray:
+def removed_bytes(row, bits: int, least: int) -> np.ndarray:
     """Which bytes of a block go, from the answers on its contexts."""
     own = repeated_contexts(row, least)
     covered = np.zeros(len(own.raw) + 1, np.int64)
     if len(own.starts):
-        _, _, keys, where = own.distinct()
+        _, _, keys, where = own.distinct(bits)
         counts = own.stops - own.starts - least + 1
         masks = joined_answer(row.masks, np.uint64)[where]
         bit = (np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint64)
@@ -289,7 +292,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                raw, gone = np.frombuffer(zlib.decompress(row.bytes), np.uint8), removed_bytes(row, least)
+                raw, gone = np.frombuffer(zlib.decompress(row.bytes), np.uint8), removed_bytes(row, bits, least)
                 ends, out = np.cumsum(row.sizes), []
                 for id_, a, b in zip(row.ids, [0, *ends[:-1]], ends):
                     lost = gone[a:b]
