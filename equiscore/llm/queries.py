@@ -78,8 +78,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document, whether the rules keep it, and length and digest of its text without boilerplate."""
     judged = judge_documents(read_table(spark, root, "documents"))
-    return judged.withColumn("n_left_chars", F.length("left_text").cast("long")).withColumn(
-        "left_sha256", F.sha2("left_text", 256)).drop("left_text")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left_share",
+        F.length("left_text").cast("long").alias("n_left_chars"), F.sha2("left_text", 256).alias("left_sha256"))
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:

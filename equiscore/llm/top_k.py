@@ -12,8 +12,8 @@ list. Queries and vectors meet in blocks, each pair of blocks in one task:
 Components are quantised to floor(scale * x) and summed as integers, so scores and ties are exact.
 A block sends at most k entries for a query in either phase, however many equal vectors there are.
 
-Defined results for odd input: vectors that are null, empty or hold a null or non-finite component
-take no part, nor do rows with a null key; where two vectors differ in length, components that one
+Defined results for odd input: vectors that are null or hold a null or non-finite component
+take no part, nor do rows with a null key; an empty vector scores 0; where two vectors differ in length, components that one
 lacks count as 0; of repeated keys each row is a candidate of its own, and a repeated query is
 answered once, by its first vector; extra columns are ignored; an empty table gives an empty result.
 """
@@ -35,7 +35,7 @@ def quantised(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFram
     """(id, v) of the vectors that take part, v as whole numbers."""
     v = F.col(vector)
     fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col(key).isNotNull() & (F.size(v) > 0) & fine).select(
+    return vectors.where(F.col(key).isNotNull() & v.isNotNull() & fine).select(
         F.col(key).cast("long").alias("id"), F.transform(v, lambda x: F.floor(scale * x.cast("double"))).alias("v")
     )
 
