@@ -10,6 +10,7 @@ from equiscore.functions.values import (
     parity_score,
     parse_number,
     parse_whole_year,
+    round_computed,
     round_half_even,
 )
 
@@ -26,5 +27,6 @@ __all__ = [
     "parity_score",
     "parse_number",
     "parse_whole_year",
+    "round_computed",
     "round_half_even",
 ]

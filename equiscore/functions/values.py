@@ -69,6 +69,11 @@ def round_half_even(c: Column | str, digits: int = 3) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def round_computed(c: Column | str, digits: int) -> Column:
+    """Round a computed value, an exact half going up even where sums in another order miss it by a last bit."""
+    return F.round(F.round(_col(c), digits + 3), digits)
+
+
 def normalize_name(c: Column | str) -> Column:
     """Matching form of an area name: trimmed and lower-cased; accents and inner spaces kept."""
     return F.lower(trimmed(c))

@@ -8,7 +8,7 @@ sort-merge join if a dimension ever outgrows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equiscore.functions import normalize_name
@@ -99,6 +99,31 @@ def unresolved_area_names(portal_wide: DataFrame, long_rows: DataFrame, bulk_wid
     )
 
 
+def suggest_area_aliases(portal_wide: DataFrame, long_rows: DataFrame, bulk_wide: DataFrame,
+                         aliases: DataFrame) -> DataFrame:
+    """Raw names without an alias, with the areas whose known spellings are the fewest edits away.
+
+    The alias table, a dimension kept by hand, travels as a single row. Each name goes through it once and keeps the
+    areas at the least distance so far, so no pairs of names and aliases are shuffled. Without any alias the distance is
+    NULL and there are no candidates.
+    """
+    unknown = unresolved_area_names(portal_wide, long_rows, bulk_wide, aliases).where("reason = 'no_alias'")
+    known = (
+        aliases.groupBy(normalize_name("alias").alias("spelling")).agg(F.collect_set("area_code").alias("codes"))
+        .where("spelling IS NOT NULL").agg(F.collect_list(F.struct("spelling", "codes")).alias("known"))
+    )
+    measured = F.transform("known", lambda a: F.struct(
+        F.levenshtein(normalize_name("name"), a["spelling"]).alias("distance"), a["codes"].alias("codes")))
+
+    def closer(best: Column, other: Column) -> Column:
+        both = F.struct(best["distance"].alias("distance"), F.array_union(best["codes"], other["codes"]).alias("codes"))
+        return F.when(best["distance"] < other["distance"], best).when(best["distance"] == other["distance"], both).otherwise(other)
+
+    none = F.struct(F.lit(None).cast("int").alias("distance"), F.array().cast("array<string>").alias("codes"))
+    nearest = unknown.crossJoin(known).select("name", "n_rows", F.aggregate(measured, none, closer).alias("nearest"))
+    return nearest.select("name", "n_rows", "nearest.distance", F.array_sort("nearest.codes").alias("candidates"))
+
+
 def code_name_mismatches(bulk_wide: DataFrame, long_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Raw rows whose given code differs from the code their name resolves to.
 

@@ -336,3 +336,31 @@ def rank_robustness(
     return each.withColumn("rank", rank).groupBy(*INDEX_KEY).agg(
         F.min(F.when(F.col("left_out") == 0, F.col("rank"))).alias("full_rank"),
         F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank"))
+
+
+def confidence_bounds(
+    observations: DataFrame,
+    catalog: DataFrame,
+    areas: DataFrame | None = None,
+    years: tuple[int, int] | None = DEFAULT_YEARS,
+    min_buckets: int = DEFAULT_MIN_BUCKETS,
+) -> DataFrame:
+    """Each scored key's index beside the lowest and highest it could have if the buckets it lacks were reported.
+
+    A missing bucket scores 0 for the lowest and 1 for the highest index, with its catalog weight. Without a missing
+    bucket all three are equal.
+    """
+    means = bucket_means(scoring_rows(observations, catalog, areas), years)
+    buckets = bucketed_catalog(catalog).groupBy("bucket").agg(F.max("weight").alias("weight")).orderBy("bucket").collect()
+    missing = F.lit(0.0)
+    for b in buckets:
+        missing = missing + F.when(F.array_contains("has", b["bucket"]), 0.0).otherwise(b["weight"] or 0.0)
+    keys = means.groupBy(*INDEX_KEY).agg(
+        F.collect_set("bucket").alias("has"), F.sum(F.col("bucket_score") * F.col("weight")).alias("score"), F.sum("weight").alias("weight"))
+    return keys.where(F.size("has") >= min_buckets).withColumn("missing", missing).select(
+        *INDEX_KEY,
+        F.try_divide("score", "weight").alias("inequity_index"),
+        F.try_divide("score", F.col("weight") + F.col("missing")).alias("lowest_index"),
+        F.try_divide(F.col("score") + F.col("missing"), F.col("weight") + F.col("missing")).alias("highest_index"),
+        (F.lit(len(buckets)) - F.size("has")).cast("bigint").alias("n_missing"),
+    )

@@ -1,11 +1,11 @@
-"""Figures per country, indicator and year: series without gaps, and the gap between women and men."""
+"""Figures per country, indicator and year: series without gaps, their outlook, and gaps between sexes and between countries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equiscore.functions import finite_or_null
+from equiscore.functions import finite_or_null, round_computed
 from equiscore.operators.areas import keep_countries
 from equiscore.operators.catalog import only_index_indicators
 from equiscore.operators.reshape import tidy_long, tidy_portal_wide
@@ -42,6 +42,37 @@ def fill_reporting_gaps(observations: DataFrame, catalog: DataFrame, areas: Data
     return filled.select(*SERIES_KEY, "year", value.alias("value"), is_imputed.alias("is_imputed"))
 
 
+def indicator_outlook(observations: DataFrame, catalog: DataFrame, areas: DataFrame, target_year: int = 2030,
+                      years: tuple[int, int] = (2015, 2024)) -> DataFrame:
+    """Where each country's index indicators will stand in ``target_year`` if their trend over ``years`` continues.
+
+    The trend is the least-squares line through the reported years, each counting once; a country needs two of them.
+    Projections are not clipped to an indicator's possible values.
+    """
+    reported = reported_values(only_index_indicators(observations, catalog).where(F.col("year").between(*years)), areas)
+    return reported.groupBy(*SERIES_KEY).agg(
+        F.count("value").alias("n_years"), F.max("year").alias("last_year"), F.max_by("value", "year").alias("last_value"),
+        # Years are counted from the target, so the line's intercept is its value there.
+        round_computed(F.regr_intercept("value", F.col("year") - target_year), 6).alias("projected_value"),
+    ).where("n_years >= 2")
+
+
+def cross_country_inequality(observations: DataFrame, catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """Mean and Gini coefficient of each index indicator over the countries that report it, per year.
+
+    With values in ascending order, the sum of differences over all pairs follows from each value's place, so no pairs
+    are formed. The coefficient is NULL where a value is negative or the mean is 0.
+    """
+    group = ["indicator_id", "year"]
+    reported = reported_values(only_index_indicators(observations, catalog), areas)
+    # One row per country: a window holds no more rows than there are countries.
+    placed = reported.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("value")))
+    n, total = F.count("value"), F.sum("value")
+    differences = 2 * F.sum(F.col("place") * F.col("value")) - (n + 1) * total
+    gini = F.when(F.min("value") >= 0, round_computed(F.try_divide(differences, n * total), 9))
+    return placed.groupBy(*group).agg(n.alias("n_countries"), F.avg("value").alias("mean_value"), gini.alias("gini"))
+
+
 def gender_parity(portal_wide: DataFrame, long_rows: DataFrame, aliases: DataFrame, catalog: DataFrame, areas: DataFrame) -> DataFrame:
     """Female and male mean of each percent indicator per country and year, and their ratio.
 

@@ -261,6 +261,12 @@ def unresolved_area_names(spark: SparkSession, root: str) -> DataFrame:
     return A.unresolved_area_names(t.portal_wide, t.long_rows, t.bulk_wide, t.area_aliases)
 
 
+def suggest_area_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Areas with the closest known spelling for each raw name that no alias knows."""
+    t = Tables(spark, root)
+    return A.suggest_area_aliases(t.portal_wide, t.long_rows, t.bulk_wide, t.area_aliases)
+
+
 def code_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows whose given code disagrees with their name's code."""
     t = Tables(spark, root)
@@ -409,6 +415,12 @@ def index_rank_robustness(spark: SparkSession, root: str) -> DataFrame:
     return S.rank_robustness(t.observations, t.indicator_catalog, t.geo_areas)
 
 
+def index_confidence_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Each published score with the lowest and highest it could have if missing buckets were reported."""
+    t = Tables(spark, root)
+    return S.confidence_bounds(t.observations, t.indicator_catalog, t.geo_areas)
+
+
 def regional_index_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, spread and coverage of the index per world region and year."""
     return R.regional_summary(composite_index_canonical_names(spark, root), Tables(spark, root).geo_areas)
@@ -420,6 +432,18 @@ def fill_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     return T.fill_reporting_gaps(t.observations, t.indicator_catalog, t.geo_areas)
 
 
+def indicator_outlook_2030(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's index indicators in 2030 if their trend since 2015 continues."""
+    t = Tables(spark, root)
+    return T.indicator_outlook(t.observations, t.indicator_catalog, t.geo_areas, target_year=2030)
+
+
+def cross_country_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """How unequally each index indicator is spread over countries, per year."""
+    t = Tables(spark, root)
+    return T.cross_country_inequality(t.observations, t.indicator_catalog, t.geo_areas)
+
+
 def gender_parity_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Female-to-male ratio of each percent indicator per country and year."""
     t = Tables(spark, root)

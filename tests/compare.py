@@ -30,7 +30,8 @@ def _canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("num", round(value, 9))
+        # Rounded in two steps, so that a last bit can't decide where an exact half goes.
+        return ("num", round(round(value, 12), 9))
     if isinstance(value, (list, tuple)):
         return ("list", tuple(_canon(v) for v in value))
     if hasattr(value, "tolist"):

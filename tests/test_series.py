@@ -7,8 +7,8 @@ import random
 import pytest
 
 from equiscore.operators.ranking import compared_indexes, regional_summary
-from equiscore.operators.scoring import composite_index, rank_robustness
-from equiscore.operators.series import fill_reporting_gaps, gender_parity
+from equiscore.operators.scoring import composite_index, confidence_bounds, rank_robustness
+from equiscore.operators.series import cross_country_inequality, fill_reporting_gaps, gender_parity, indicator_outlook
 
 AREAS = [("AAA", "Aland", False, "East"), ("BBB", "Bland", False, "East"), ("CCC", "Cland", False, None), ("WLD", "World", True, None)]
 
@@ -86,3 +86,47 @@ def test_compared_indexes_keep_years_that_only_one_scores(spark, areas):
     assert {tuple(r) for r in compared_indexes(old, new, areas).collect()} == {
         ("AAA", "Aland", 2020, 0.5, 0.4, 1, 2), ("BBB", "Bland", 2020, 0.5 + 1e-12, 0.6, 1, 1), ("CCC", "Cland", 2020, 0.1, None, 3, None),
         ("CCC", "Cland", 2021, None, 0.1, None, 1)}
+
+
+def test_outlook_follows_the_line_through_each_reported_year(spark, areas, catalog):
+    values = [
+        ("AAA", 2015, 10.0), ("AAA", 2016, 10.0), ("AAA", 2016, 14.0), ("AAA", 2018, 16.0), ("AAA", 2014, 900.0), ("AAA", 2019, float("inf")),
+        ("BBB", 2015, 0.1), ("BBB", 2020, 0.1), ("BBB", 2024, 0.1), ("CCC", 2020, 5.0), ("CCC", 2020, 7.0), ("WLD", 2015, 1.0), ("WLD", 2016, 1.0),
+    ]
+    panel = spark.createDataFrame([(c, f"N{v}", y, "i1", v) for c, y, v in values],
+                                  "country_iso3 string, country_name string, year int, indicator_id string, value double")
+    # The reported points 10, 12 and 16 lie on the line 10 + 2 * (year - 2015).
+    assert {tuple(r) for r in indicator_outlook(panel, catalog, areas).collect()} == {
+        ("AAA", "i1", 3, 2018, 16.0, 40.0), ("BBB", "i1", 3, 2024, 0.1, 0.1)}
+
+
+def test_inequality_equals_the_sum_over_all_pairs(spark, catalog):
+    rng = random.Random(8)
+    codes = [f"C{n}" for n in range(12)]
+    areas = spark.createDataFrame([(c, False) for c in codes], "area_code string, is_aggregate boolean")
+    values = {("i1", y): [rng.choice([0.0, 1.5, rng.random() * 100]) for _ in codes[:n]] for y, n in ((2001, 12), (2002, 7), (2003, 1))}
+    values |= {("i2", 2001): [3.3] * 9, ("i2", 2002): [0.0, 0.0], ("i2", 2003): [-1.0, 5.0]}
+    values |= {("i3", y): [7 * v for v in values["i1", y]] for y in (2001, 2002)}
+    panel = spark.createDataFrame([(codes[n], y, i, v) for (i, y), each in values.items() for n, v in enumerate(each)],
+                                  "country_iso3 string, year int, indicator_id string, value double")
+    found = {(r.indicator_id, r.year): (r.n_countries, r.mean_value, r.gini) for r in cross_country_inequality(panel, catalog, areas).collect()}
+    assert found.keys() == values.keys()
+    for key, each in values.items():
+        mean = sum(each) / len(each)
+        gini = sum(abs(a - b) for a in each for b in each) / (2 * len(each) ** 2 * mean) if mean and min(each) >= 0 else None
+        assert found[key] == (len(each), pytest.approx(mean), gini if gini is None else pytest.approx(gini, abs=1e-8))
+    assert found["i2", 2001][2] == 0
+    assert found["i3", 2001][2] == found["i1", 2001][2]
+
+
+def test_bounds_equal_a_scoring_with_the_missing_buckets_at_0_and_1(spark, areas, catalog):
+    # Least and greatest value of every indicator are 0 and 10, so a value of v scores v / 10.
+    full = [("BBB", 2020, f"i{i}", 0.0) for i in range(1, 5)] + [("CCC", 2020, f"i{i}", 10.0) for i in range(1, 5)]
+    rows = [*full, ("AAA", 2020, "i1", 5.0), ("AAA", 2020, "i4", 2.0), ("AAA", 2021, "i2", 5.0)]
+    panel = spark.createDataFrame([(c, c, y, i, v) for c, y, i, v in rows],
+                                  "country_iso3 string, country_name string, year int, indicator_id string, value double")
+    found = {(r.country_iso3, r.year): tuple(r)[3:] for r in confidence_bounds(panel, catalog, areas).collect()}
+    # Weights are 0.1 to 0.4; the buckets of i2 and i3 weigh half of all.
+    known = 0.5 * 0.1 + 0.2 * 0.4
+    assert found == {("AAA", 2020): (pytest.approx(known / 0.5), pytest.approx(known), pytest.approx(known + 0.5), 2),
+                     ("BBB", 2020): (0.0, 0.0, 0.0, 0), ("CCC", 2020): (pytest.approx(1.0),) * 3 + (0,)}
