@@ -33,17 +33,16 @@ HEX = "[0-9a-f]{32,}"
 # Key characters of a whole run, of its parts between "/" and "=", and of those between any separators.
 RUN_CHARACTERS = ("A-Za-z0-9+/_=-", "A-Za-z0-9+_-", "A-Za-z0-9+")
 KEY_RUNS = [f"(?<![{c}])(?=[{c}]*[0-9])[{c}]{{20,}}" for c in RUN_CHARACTERS]
-ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 
 WINDOW = 20
 # Least entropy in bits of the most random window, by character class.
 HEX_BITS = 3.0
 KEY_BITS = 3.75
-# Harmless forms: UUIDs, plain counting sequences, placeholders, file or URL paths of words.
-ALLOWED = (
-    "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|0123456789|123456789|abcdefgh|example|placeholder|xxxxx"
-    "|^[-_/=]*[a-z]+([-_/=][a-z]+|[-_/=][0-9]+)*[-_/=]*$"
-)
+# Harmless forms: UUIDs, plain counting sequences, placeholders.
+ALLOWED = "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|0123456789|123456789|abcdefgh|example|placeholder|xxxxx"
+# Paths of words and numbers between single separators are harmless too. This finds where a run isn't one, as a pattern
+# for the whole path would need a stack that grows with its length.
+NOT_A_PATH = "(?i)[a-z][0-9]|[0-9][a-z]|[a-z0-9][-_/=]{2,}[a-z0-9]|^[-_/=]*[0-9]|[^-_/=a-z0-9]"
 
 
 def matches_with_positions(text: Column, pattern: str, kind: str) -> Column:
@@ -68,36 +67,42 @@ def matches_with_positions(text: Column, pattern: str, kind: str) -> Column:
 
 
 def top_window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any window of the string, from incremental counts."""
-    weighted = F.array(*[F.lit(0.0 if c < 2 else c * math.log2(c)) for c in range(window + 2)])
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("top")
-    )
+    """The highest Shannon entropy, in bits, of any window of the string, from incremental counts.
 
-    def step(state: Column, i: Column) -> Column:
-        entering = F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-        leaving = F.when(i > window, F.instr(F.lit(ALPHABET), F.substring(value, i - window, F.lit(1)))).otherwise(0)
-        more, less = F.get(state["counts"], entering - 1), F.coalesce(F.get(state["counts"], leaving - 1), F.lit(0))
-        grown = F.get(weighted, more + 1) - F.get(weighted, more)
-        shrunk = F.when(leaving > 0, F.get(weighted, less - 1) - F.get(weighted, less)).otherwise(0.0)
-        total = F.when(entering == leaving, state["sum"]).otherwise(state["sum"] + grown + shrunk)
-        counts = F.when(entering == leaving, state["counts"]).otherwise(
-            F.transform(
-                state["counts"],
-                lambda c, k: c + F.when(k == entering - 1, 1).when(k == leaving - 1, -1).otherwise(0),
-            )
+    A window's entropy is log2(window) less the mean of count * log2(count) over its characters. Only the counts of the
+    character that enters and the one that leaves change that sum, so each step reads those two from the window.
+    """
+    weighted = F.array(*[F.lit(0.0 if c < 2 else c * math.log2(c)) for c in range(window + 2)])
+    start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("least"))
+
+    def least_sum(state: Column) -> Column:
+        return F.when(F.length(state["last"]) == window, F.least(state["least"], state["sum"]))
+
+    def changed(last: Column, character: Column, by: int) -> Column:
+        count = F.length(last) - F.length(F.replace(last, character, F.lit("")))
+        return F.element_at(F.transform(F.array(count), lambda n: F.get(weighted, n + by) - F.get(weighted, n)), 1)
+
+    def step(state: Column, entering: Column) -> Column:
+        last = state["last"]
+        is_full = F.length(last) == window
+        leaving = F.substring(last, 1, 1)
+        total = (
+            F.when(~is_full, state["sum"] + changed(last, entering, 1))
+            .when(leaving == entering, state["sum"])
+            .otherwise(state["sum"] + changed(last, entering, 1) + changed(last, leaving, -1))
         )
-        entropy = F.when(i >= window, F.lit(math.log2(window)) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["top"], entropy).alias("top"))
+        kept = F.when(is_full, F.substring(last, 2, window)).otherwise(last)
+        return F.struct(F.concat(kept, entering).alias("last"), total.alias("sum"), least_sum(state).alias("least"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["top"])
+    least = F.aggregate(F.split(value, ""), start, step, least_sum)
+    return F.coalesce(F.lit(math.log2(window)) - least / window, F.lit(0.0))
 
 
 def is_random(value: Column) -> Column:
     """Whether a run of key characters looks random for its character class and isn't allow-listed."""
     bits = F.when(value.rlike("^[0-9a-fA-F-]+$"), HEX_BITS).otherwise(KEY_BITS)
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    return F.when(mixed & ~value.rlike(ALLOWED), top_window_entropy(value) >= bits).otherwise(False)
+    return F.when(mixed & value.rlike(NOT_A_PATH) & ~value.rlike(ALLOWED), top_window_entropy(value) >= bits).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
