@@ -30,6 +30,6 @@ def test_long_runs_are_searched_whole(spark):
     rng = random.Random(5)
     harmless = "ab/cd/12/" * 10_000
     noise = "".join(rng.choice("abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMN123456789") for _ in range(30))
-    rows = spark.createDataFrame([(1, harmless), (2, "x " + "a1" * 20_000 + noise), (3, "a1" * 20_000)], "id int, text string")
+    rows = spark.createDataFrame([(1, harmless), (2, "x " + "g1" * 20_000 + noise), (3, "g1" * 20_000)], "id int, text string")
     found = {r.id: [(s.start, s.end) for s in r.secrets] for r in find_secrets(rows).collect()}
     assert found == {1: [], 2: [(2, 40_032)], 3: []}
