@@ -31,6 +31,8 @@ LANDED_SCHEMA = "file_id BIGINT, path STRING, landed_at TIMESTAMP_NTZ, size_byte
 READABLE = ["csv", "xlsx", "zip"]
 # Partition column beside the indicator: a digest of the place that a file fills.
 DELIVERY = "delivery"
+# Landing files that one micro-batch takes, unless their number is limited.
+BATCH_BYTES = 1_000_000_000
 
 
 class LandedHarmonizer:
@@ -67,7 +69,9 @@ class LandedHarmonizer:
         status = L.validate_landed_files(files).where(F.col("status") != "ok").select("*", tag)
         overwrite_partitions(status, self._path("_state/quarantine"), "batch_id")
 
-        seen = spark.read.parquet(self._path("_state/listing")).join(listing.select("folder").distinct(), "folder", "left_semi")
+        # Batches without any file leave no schema to read.
+        schema = T.StructType([*listing.schema.fields, T.StructField("batch_id", T.LongType())])
+        seen = spark.read.schema(schema).parquet(self._path("_state/listing")).join(listing.select("folder").distinct(), "folder", "left_semi")
         place = F.md5(F.concat_ws("/", "folder", "stem"))
         chosen = L.select_source_files(seen).select("file_id", "stem", place.alias(DELIVERY)).unionByName(
             listing.where("suffix = 'zip'").select("file_id", F.lit(None).cast("string").alias("stem"), F.md5("path").alias(DELIVERY)))
@@ -79,8 +83,10 @@ class LandedHarmonizer:
             rows = rows.select(*OBSERVATION_COLUMNS, DELIVERY).persist()
             try:
                 overwrite_partitions(rows.hint("rebalance", PARTITION_COLUMN, DELIVERY), self._path("observations"), PARTITION_COLUMN, DELIVERY)
+                # Only a place that an earlier batch filled can still hold rows, so few places are left to look at.
+                filled = seen.where(F.col("batch_id") < batch_id).select(place.alias(DELIVERY))
                 empty = fresh.where("stem IS NOT NULL").join(rows.select(DELIVERY).distinct(), DELIVERY, "left_anti")
-                for row in empty.toLocalIterator():
+                for row in empty.join(filled, DELIVERY, "left_semi").collect():
                     self._clear(spark, row.stem, row[DELIVERY])
             finally:
                 rows.unpersist()
@@ -95,21 +101,20 @@ def start_landed_stream(
     aliases: DataFrame,
     catalog: DataFrame,
     checkpoint: str,
-    files_per_trigger: int = 64,
+    files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start harmonizing the landing folder into ``output``; returns the running query.
 
+    A micro-batch takes up to ``BATCH_BYTES`` of landing files, however many they are, since each batch has a
+    fixed cost. ``files_per_trigger`` limits it by their number instead.
     ``available_now`` processes what has landed and stops (a scheduled run); otherwise the
     query polls every ``processing_time``.
     """
     harmonizer = LandedHarmonizer(output, aliases, catalog)
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(LANDED_SCHEMA).option(*limit).parquet(landing)
     writer = stream.writeStream.foreachBatch(harmonizer.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.queryName(f"landed-harmonizer-{abs(hash(output)) % 10**8}").start()
@@ -133,7 +138,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder of the published observations and the stream state")
     parser.add_argument("--checkpoint", help="stream checkpoint; default: under spark.checkpoint.dir")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
-    parser.add_argument("--files-per-trigger", type=int, default=64)
+    parser.add_argument("--files-per-trigger", type=int, help="landing files in a batch; default: by their size")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("equiscore-landed-stream").getOrCreate()
     checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/landed-stream"

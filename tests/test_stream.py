@@ -60,3 +60,14 @@ def test_a_batch_replaces_only_the_places_it_fills(spark, tmp_path):
     all_files = [r for r in LANDED if r[0] in (3, 7, 1)] + [bare, late]
     want = harmonize_landed(landed_frame(spark, all_files), aliases, catalog)
     assert canonical_rows(map(tuple, published_observations(spark, output).collect())) == canonical_rows(map(tuple, want.collect()))
+
+
+def test_many_small_landing_files_make_one_batch(spark, tmp_path):
+    aliases, catalog = dimension_frames(spark)
+    landing, output, checkpoint = (str(tmp_path / n) for n in ("landing", "output", "checkpoint"))
+    notes = [(100 + i, f"raw/unesco/load_{i}/README.txt", b"made up") for i in range(70)]
+    landed_frame(spark, LANDED[:1] + notes).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)
+    assert len(glob.glob(f"{landing}/*.parquet")) == 71
+    start_landed_stream(spark, landing, output, aliases, catalog, checkpoint, available_now=True).awaitTermination()
+    assert len(glob.glob(f"{output}/_state/listing/batch_id=*")) == 1
+    assert published_observations(spark, output).count() == 8
