@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiscore.session import small_splits
 from equiscore.tables import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
 PARTITION_COLUMN = "indicator_id"
@@ -79,7 +80,8 @@ def update_observations(spark: SparkSession, table: str, changed: Callable[[Data
     staged, ready = f"{table.rstrip('/')}_update/staged", f"{table.rstrip('/')}_update/ready"
 
     def publish() -> None:
-        overwrite_partitions(read_observations(spark, staged), table, PARTITION_COLUMN)
+        with small_splits(spark):  # each task sorts what it reads by partition
+            overwrite_partitions(read_observations(spark, staged), table, PARTITION_COLUMN)
         spark.range(0).write.mode("overwrite").parquet(ready)
 
     if _is_ready(spark, ready):
