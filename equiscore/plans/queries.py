@@ -23,7 +23,7 @@ from equiscore.operators import patterns as P
 from equiscore.operators import scoring as S
 from equiscore.operators import series as T
 from equiscore.plans import jobs as J
-from equiscore.session import fresh_folder
+from equiscore.session import fresh_folder, small_splits
 from equiscore.sources import landed as L
 from equiscore.sources.sinks import read_observations
 from equiscore.tables import BUCKETS, read_table
@@ -195,8 +195,11 @@ def observation_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_observation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Panel keys with repeated observations and their value spread."""
-    return Q.duplicate_observation_report(Tables(spark, root).observations)
+    """Panel keys with repeated observations and their value spread, worked out in small splits and stored."""
+    out = fresh_folder(spark, "duplicate-observations")
+    with small_splits(spark):
+        Q.duplicate_observation_report(Tables(spark, root).observations).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def unit_consistency_report(spark: SparkSession, root: str) -> DataFrame:

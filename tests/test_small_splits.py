@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from equiscore.operators import quality
+from equiscore.plans import queries
 from equiscore.session import SPLIT_BYTES, SPLIT_KEY
 from equiscore.sources import sinks
 from equiscore.tables import OBSERVATION_SCHEMA
@@ -23,3 +25,12 @@ def test_publishing_an_updated_panel_reads_small_splits(spark, tmp_path, monkeyp
     sinks.update_observations(spark, table, lambda old: old.where("value = 1"))
     assert seen == [str(SPLIT_BYTES)] and spark.conf.get(SPLIT_KEY) == before
     assert sinks.read_observations(spark, table).count() == 2
+
+
+def test_duplicate_report_reads_small_splits(spark, tmp_path, monkeypatch):
+    before = spark.conf.get(SPLIT_KEY)
+    spark.createDataFrame(ROWS, OBSERVATION_SCHEMA).write.parquet(str(tmp_path / "observations.parquet"))
+    seen = _watch(monkeypatch, spark, quality, "duplicate_observation_report")
+    report = queries.duplicate_observation_report(spark, str(tmp_path)).collect()
+    assert seen == [str(SPLIT_BYTES)] and spark.conf.get(SPLIT_KEY) == before
+    assert [tuple(r) for r in report] == [("KEN", "Kenya", 2020, "A", 3, 1, 3, 1.0, 2.0)]
