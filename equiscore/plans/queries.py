@@ -454,9 +454,12 @@ def gender_parity_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Each figure that changed from one landed file to the next."""
+    """Each figure that changed from one landed file to the next, worked out once and stored."""
     t = Tables(spark, root)
-    return D.observation_revisions(J.harmonize_landed(t.landed_files, t.area_aliases, t.indicator_catalog, True), t.landed_files)
+    out = fresh_folder(spark, "observation-revisions")
+    rows = J.harmonize_landed(t.landed_files, t.area_aliases, t.indicator_catalog, True)
+    D.observation_revisions(rows, t.landed_files).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def harmonize_vs_panel_diff(spark: SparkSession, root: str) -> DataFrame:

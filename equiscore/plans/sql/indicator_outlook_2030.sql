@@ -12,5 +12,5 @@ fits AS (
     FROM reported WHERE year BETWEEN 2015 AND 2024 GROUP BY ALL
 )
 SELECT country_iso3, indicator_id, n_years, last_year, last_value,
-       round(mean_value + slope * (2030 - mean_year), 6) AS projected_value
+       round(round(mean_value + slope * (2030 - mean_year), 9), 6) AS projected_value
 FROM fits WHERE n_years >= 2
