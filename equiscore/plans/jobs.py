@@ -39,6 +39,7 @@ from equiscore.operators.deliveries import (
 )
 from equiscore.operators.layouts import header_problem, layout_roles, tidy_landed_records
 from equiscore.operators.reshape import harmonize_layouts
+from equiscore.session import small_splits
 from equiscore.sources import landed as L
 from equiscore.sources.sinks import read_csv, read_observations, update_observations, write_csv, write_observations
 from equiscore.tables import read_table
@@ -237,7 +238,8 @@ def compare_panels_job(spark: SparkSession, source: str, output: str) -> DataFra
         "portal_wide", "bulk_wide", "long_rows", "area_aliases", "indicator_catalog")])
     sides = (harmonized, read_table(spark, source, "observations"))
     names = ("harmonized", "panel")
-    lacking_rows(*sides, names).write.mode("overwrite").parquet(_out(output, "lacking_rows"))
+    with small_splits(spark):  # each task groups the whole rows that it reads
+        lacking_rows(*sides, names).write.mode("overwrite").parquet(_out(output, "lacking_rows"))
     return difference_by_indicator(*sides, spark.read.parquet(_out(output, "lacking_rows")), names)
 
 
